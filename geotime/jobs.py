@@ -11,6 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from geotime.operators import features as feat
+from geotime.operators import geometry as geom
+from geotime.operators import markets
+from geotime.operators import proximity as prox
 from geotime.session import read_table
 from geotime.sources import staged
 
@@ -73,3 +76,127 @@ def feature_id_lookup(spark: SparkSession, root: str) -> DataFrame:
         (F.col("page") == "lookup") & F.col("osm_id").isNotNull()).select("request_id", "osm_id")
     places = curated(spark, root).filter(F.col("layer") == "places")
     return feat.lookup_by_id(requests, places)
+
+
+# Geometry jobs ---------------------------------------------------------------
+
+
+
+ROME = (12.482917, 41.893382)
+
+
+def feature_centroids(spark: SparkSession, root: str) -> DataFrame:
+    return geom.feature_centroids(curated(spark, root))
+
+
+def geohash_points(spark: SparkSession, root: str, precision: int = 20) -> DataFrame:
+    return geom.geohash_points(curated(spark, root), precision)
+
+
+def line_endpoints(spark: SparkSession, root: str) -> DataFrame:
+    return geom.line_endpoints(curated(spark, root).filter(F.col("layer") == "railways"))
+
+
+def railway_geojson(spark: SparkSession, root: str) -> DataFrame:
+    return geom.export_geojson(curated(spark, root).filter(F.col("layer") == "railways"))
+
+
+def railway_feature_collections(spark: SparkSession, root: str) -> DataFrame:
+    return geom.feature_collections(railway_geojson(spark, root), by="type")
+
+
+def compare_distances_from_origin(spark: SparkSession, root: str,
+                                  origin_lon: float = ROME[0], origin_lat: float = ROME[1]) -> DataFrame:
+    places = feat.major_places(curated(spark, root)).filter(
+        F.col("longitude").isNotNull() & F.col("latitude").isNotNull())
+    return geom.compare_distances(places, origin_lon, origin_lat).select(
+        "line_id", "osm_id", "name", "st_distance_km", "haversine_km", "diff_km")
+
+
+# Market and payment jobs ------------------------------------------------------
+
+
+def trade_quote_asof(spark: SparkSession, root: str) -> DataFrame:
+    return markets.trade_quote_asof(read_table(spark, root, "trades"), read_table(spark, root, "quotes"))
+
+
+def trade_quote_latest_inner(spark: SparkSession, root: str) -> DataFrame:
+    return markets.trade_quote_latest_inner(read_table(spark, root, "trades"), read_table(spark, root, "quotes"))
+
+
+def prior_quote_candidates(spark: SparkSession, root: str) -> DataFrame:
+    return markets.prior_quote_candidates(read_table(spark, root, "trades"), read_table(spark, root, "quotes"))
+
+
+def latest_quote_per_ticker(spark: SparkSession, root: str) -> DataFrame:
+    return markets.latest_quote_per_ticker(read_table(spark, root, "quotes"))
+
+
+def payment_rate_asof(spark: SparkSession, root: str) -> DataFrame:
+    return markets.payment_rate_asof(read_table(spark, root, "payments"), read_table(spark, root, "fx_rates"))
+
+
+def convert_payments_usd(spark: SparkSession, root: str) -> DataFrame:
+    return markets.convert_payments_usd(read_table(spark, root, "payments"), read_table(spark, root, "fx_rates"))
+
+
+def payment_prior_rate_latest(spark: SparkSession, root: str) -> DataFrame:
+    return markets.payment_prior_rate_latest(read_table(spark, root, "payments"),
+                                             read_table(spark, root, "fx_rates"))
+
+
+# Proximity jobs ----------------------------------------------------------------
+
+MILAN = (9.19, 45.4642)
+
+
+def _stations(spark: SparkSession, root: str) -> DataFrame:
+    return feat.station_locations(curated(spark, root), drop_null=True).select(
+        "line_id", "osm_id", "name", "type", "longitude", "latitude")
+
+
+def nearest_stations_to_point(spark: SparkSession, root: str, longitude: float = MILAN[0],
+                              latitude: float = MILAN[1], top_n: int = 5) -> DataFrame:
+    top = prox.nearest_to_point(_stations(spark, root), longitude, latitude, top_n)
+    return top.select("rank", "line_id", "name", "type", "osm_id", "longitude", "latitude",
+                      "st_distance_km", "haversine_km", "diff_km")
+
+
+def nearest_stations_per_request(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
+    probes = read_table(spark, root, "map_requests").filter(
+        (F.col("page") == "nearest") & F.col("longitude").isNotNull() & F.col("latitude").isNotNull()
+    ).select("request_id", F.col("longitude").alias("p_lon"), F.col("latitude").alias("p_lat"))
+    near = prox.nearest_join(probes, _stations(spark, root).drop("type"), k)
+    return near.select("request_id", "rank", "line_id", "osm_id", "name",
+                       "st_distance_km", "haversine_km", "diff_km")
+
+
+def _place_station_pairs(spark: SparkSession, root: str, radius_m: float) -> DataFrame:
+    cur = curated(spark, root)
+    places = feat.located_places(cur).select(
+        F.col("line_id").alias("place_line_id"), F.col("osm_id").alias("place_osm_id"),
+        F.col("longitude").alias("p_lon"), F.col("latitude").alias("p_lat"))
+    stations = feat.station_locations(cur, drop_null=True).select(
+        F.col("line_id").alias("station_line_id"), F.col("osm_id").alias("station_osm_id"),
+        F.col("longitude").alias("s_lon"), F.col("latitude").alias("s_lat"))
+    return prox.within_distance_pairs(places, stations, radius_m, left_lon="p_lon", left_lat="p_lat",
+                                      right_lon="s_lon", right_lat="s_lat")
+
+
+def station_place_pairs_within_radius(spark: SparkSession, root: str, radius_m: float = 1000.0) -> DataFrame:
+    return _place_station_pairs(spark, root, radius_m).select(
+        "place_line_id", "station_line_id", "place_osm_id", "station_osm_id", "distance_m")
+
+
+def _places_by_station_presence(spark: SparkSession, root: str, radius_m: float, how: str) -> DataFrame:
+    hits = _place_station_pairs(spark, root, radius_m).select(F.col("place_line_id").alias("line_id")).distinct()
+    places = feat.located_places(curated(spark, root)).select(*feat.LOCATION_COLUMNS)
+    return places.join(hits, "line_id", how)
+
+
+def places_near_any_station(spark: SparkSession, root: str, radius_m: float = 1000.0) -> DataFrame:
+    return _places_by_station_presence(spark, root, radius_m, "left_semi")
+
+
+def places_without_station_nearby(spark: SparkSession, root: str, radius_m: float = 1000.0) -> DataFrame:
+    return _places_by_station_presence(spark, root, radius_m, "left_anti")
