@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from geotime.operators import features as feat
 from geotime.operators import geometry as geom
 from geotime.operators import markets
+from geotime.operators import guides, routes, search
 from geotime.operators import proximity as prox
 from geotime.session import read_table
 from geotime.sources import staged
@@ -200,3 +201,54 @@ def places_near_any_station(spark: SparkSession, root: str, radius_m: float = 10
 
 def places_without_station_nearby(spark: SparkSession, root: str, radius_m: float = 1000.0) -> DataFrame:
     return _places_by_station_presence(spark, root, radius_m, "left_anti")
+
+
+# Search, routing and guide jobs -------------------------------------------------
+
+
+def search_places_by_name(spark: SparkSession, root: str, limit: int = 10) -> DataFrame:
+    requests = read_table(spark, root, "map_requests").filter(F.col("page") == "search").select("request_id", "term")
+    places = curated(spark, root).filter(F.col("layer") == "places").select(*feat.LOCATION_COLUMNS)
+    return search.search_by_name(requests, places, limit)
+
+
+def _picks(spark: SparkSession, root: str) -> DataFrame:
+    return read_table(spark, root, "stop_picks")
+
+
+def clean_pick_coordinates(spark: SparkSession, root: str) -> DataFrame:
+    return routes.clean_pick_coordinates(_picks(spark, root))
+
+
+def normalize_pick_records(spark: SparkSession, root: str) -> DataFrame:
+    return routes.normalize_pick_records(_picks(spark, root))
+
+
+def select_trip_stops(spark: SparkSession, root: str, cap: int | None = 8) -> DataFrame:
+    return routes.select_trip_stops(routes.clean_pick_coordinates(_picks(spark, root)), cap)
+
+
+def trip_distance_matrix(spark: SparkSession, root: str) -> DataFrame:
+    return routes.trip_distance_matrix(select_trip_stops(spark, root))
+
+
+def best_routes(spark: SparkSession, root: str) -> DataFrame:
+    return routes.best_routes(select_trip_stops(spark, root))
+
+
+def greedy_routes(spark: SparkSession, root: str) -> DataFrame:
+    return routes.greedy_routes(select_trip_stops(spark, root, cap=None))
+
+
+def route_legs(spark: SparkSession, root: str) -> DataFrame:
+    stops = select_trip_stops(spark, root)
+    return routes.route_legs(routes.best_routes(stops), stops)
+
+
+def guide_prompts(spark: SparkSession, root: str) -> DataFrame:
+    requests = read_table(spark, root, "map_requests").filter(F.col("page") == "guide").select(
+        "request_id", "osm_id", "language")
+    places = curated(spark, root).filter((F.col("layer") == "places") & F.col("osm_id").isNotNull())
+    one = places.groupBy("osm_id").agg(F.min_by(F.struct("name", "type"), F.col("line_id")).alias("p")).select(
+        "osm_id", "p.name", "p.type")
+    return guides.guide_prompts(requests, one)

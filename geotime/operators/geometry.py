@@ -131,8 +131,8 @@ def parse_wkt_points(df: DataFrame, col: str, strict: bool = False) -> DataFrame
     ``strict`` fails the job with the offending text in the error.
     """
     text = F.upper(F.col(col))
-    lon = F.try_cast(F.regexp_extract(text, _WKT_POINT, 1), "double")
-    lat = F.try_cast(F.regexp_extract(text, _WKT_POINT, 2), "double")
+    lon = F.regexp_extract(text, _WKT_POINT, 1).try_cast("double")
+    lat = F.regexp_extract(text, _WKT_POINT, 2).try_cast("double")
     ok = (lon.between(-180, 180) & lat.between(-90, 90)) & ~F.isnan(lon) & ~F.isnan(lat)
     ok = F.coalesce(ok, F.lit(False))
     if strict:
