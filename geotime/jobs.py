@@ -7,6 +7,8 @@ collected to the driver.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +17,10 @@ from geotime.operators import geometry as geom
 from geotime.operators import markets
 from geotime.operators import guides, routes, search
 from geotime.operators import proximity as prox
-from geotime.session import read_table
+from geotime.plans import ingest, routing
+from geotime.session import new_work_dir, read_table
+from geotime.sources import ticks
+from geotime.streaming import feature_ingest, payment_ledger, tick_enrichment
 from geotime.sources import staged
 
 
@@ -252,3 +257,46 @@ def guide_prompts(spark: SparkSession, root: str) -> DataFrame:
     one = places.groupBy("osm_id").agg(F.min_by(F.struct("name", "type"), F.col("line_id")).alias("p")).select(
         "osm_id", "p.name", "p.type")
     return guides.guide_prompts(requests, one)
+
+
+# Jobs that write tables ---------------------------------------------------------
+
+
+def ingest_map_features(spark: SparkSession, root: str) -> DataFrame:
+    return ingest.ingest_map_features(_lines(spark, root), new_work_dir(spark, "map-load"))
+
+
+def load_ticks(spark: SparkSession, root: str) -> DataFrame:
+    return ticks.load_ticks(read_table(spark, root, "trades"), read_table(spark, root, "quotes"),
+                            new_work_dir(spark, "ticks"))
+
+
+def plan_trip_routes(spark: SparkSession, root: str) -> DataFrame:
+    return routing.plan_trip_routes(_picks(spark, root), new_work_dir(spark, "routes"))
+
+
+def incremental_feature_ingest(spark: SparkSession, root: str) -> DataFrame:
+    work = new_work_dir(spark, "feature-stream")
+    query = feature_ingest.start_feature_ingest(spark, root, os.path.join(work, "tables"),
+                                                os.path.join(work, "checkpoint"), glob="feature_lines.parquet")
+    query.awaitTermination()
+    return feature_ingest.read_features(spark, os.path.join(work, "tables"))
+
+
+def stream_convert_payments(spark: SparkSession, root: str) -> DataFrame:
+    work = new_work_dir(spark, "payment-stream")
+    query = payment_ledger.start_payment_ledger(spark, root, read_table(spark, root, "fx_rates"),
+                                                os.path.join(work, "ledger"), os.path.join(work, "checkpoint"),
+                                                glob="payments.parquet")
+    query.awaitTermination()
+    return payment_ledger.read_ledger(spark, os.path.join(work, "ledger"))
+
+
+def stream_trade_quote_asof(spark: SparkSession, root: str) -> DataFrame:
+    """Trades and quotes streamed from the table folder (each table arrives as one file)."""
+    work = new_work_dir(spark, "tick-stream")
+    query = tick_enrichment.start_tick_enrichment(
+        spark, root, root, os.path.join(work, "tables"), os.path.join(work, "checkpoint"),
+        trades_glob="trades.parquet", quotes_glob="quotes.parquet")
+    query.awaitTermination()
+    return tick_enrichment.read_enriched(spark, os.path.join(work, "tables"))
