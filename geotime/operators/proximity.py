@@ -21,7 +21,11 @@ from geotime.session import shared_dir
 
 MIN_CUBE_M = 1.0
 HALF_GLOBE_M = math.pi * ST_RADIUS_M
-_OFFSETS = F.array(*[F.struct(F.lit(i).alias("dx"), F.lit(j).alias("dy"), F.lit(k).alias("dz"))
+
+
+def _offsets():
+    """The 27 cube offsets (-1..1 on each axis) as an array column."""
+    return F.array(*[F.struct(F.lit(i).alias("dx"), F.lit(j).alias("dy"), F.lit(k).alias("dz"))
                      for i in (-1, 0, 1) for j in (-1, 0, 1) for k in (-1, 0, 1)])
 
 
@@ -47,7 +51,7 @@ def within_distance_pairs(left: DataFrame, right: DataFrame, radius_m: float, *,
     lpts = left.filter(F.col(left_lon).isNotNull() & F.col(left_lat).isNotNull())
     rpts = right.filter(F.col(right_lon).isNotNull() & F.col(right_lat).isNotNull())
     lc = _cubes(lpts, left_lon, left_lat, side)
-    rc = _cubes(rpts, right_lon, right_lat, side).withColumn("_o", F.explode(_OFFSETS)).withColumns({
+    rc = _cubes(rpts, right_lon, right_lat, side).withColumn("_o", F.explode(_offsets())).withColumns({
         "_cx": F.col("_cx") + F.col("_o.dx"), "_cy": F.col("_cy") + F.col("_o.dy"),
         "_cz": F.col("_cz") + F.col("_o.dz")}).drop("_o")
     pairs = lc.join(rc, ["_cx", "_cy", "_cz"], "inner").drop("_cx", "_cy", "_cz")
