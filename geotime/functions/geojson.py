@@ -62,6 +62,18 @@ def _vertex(p: str) -> str:
     return f"named_struct('lon', try_element_at({p}, 1), 'lat', try_element_at({p}, 2))"
 
 
+def materialize(df, cols: dict[str, Column]):
+    """Add ``cols`` through a one-row generator so later filters cannot inline them.
+
+    Catalyst pushes a filter below a projection by substituting the
+    projection's expressions into the predicate. For the JSON parse and the
+    geometry checks that would copy large expressions into every pushed-down
+    predicate. A ``Generate`` is a barrier: predicates on its outputs stay above
+    it, so each expression is evaluated once per row and referenced as a column.
+    """
+    return df.select("*", F.inline(F.array(F.struct(*[c.alias(n) for n, c in cols.items()]))))
+
+
 def parse_line(value: Column) -> Column:
     """VARIANT of a line that holds exactly one JSON object, else NULL.
 
@@ -167,19 +179,15 @@ def with_geometry(df, value_col: str = "v"):
         count = F.when(F.col("_kind_raw") == k, cols["_counts"][k]).otherwise(count)
         if k in cols["_parts"]:
             parts = F.when(F.col("_kind_raw") == k, cols["_parts"][k]).otherwise(parts)
-    out = staged.withColumns({
+    out = materialize(staged, {
         "geo_kind": kind,
         "longitude": lon,
         "latitude": lat,
         "vertex_count": F.when(F.col("_valid"), count.cast("int")),
-        "_parts_v": F.when(F.col("_valid"), parts),
+        "geometry": F.when(F.col("_valid"), F.struct(
+            F.col("_kind_raw").alias("kind"), lon.alias("lon"), lat.alias("lat"), parts.alias("parts"))),
     })
-    out = out.withColumn(
-        "geometry",
-        F.when(F.col("_valid"), F.struct(
-            F.col("geo_kind").alias("kind"), F.col("longitude").alias("lon"),
-            F.col("latitude").alias("lat"), F.col("_parts_v").alias("parts"))))
-    return out.drop("_kind_raw", "_numeric", "c1_", "c2_", "c3_", "c4_", "_valid", "_parts_v")
+    return out.drop("_kind_raw", "_numeric", "c1_", "c2_", "c3_", "c4_", "_valid")
 
 
 def geojson_text(geometry: Column) -> Column:

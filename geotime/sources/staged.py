@@ -13,7 +13,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from geotime.functions.geojson import parse_line
+from geotime.functions.geojson import materialize, parse_line
 
 # The five map layers the exports carry.
 MAP_LAYERS = ("places", "points", "railways", "roads", "waterways")
@@ -67,7 +67,7 @@ def label_raw_lines(lines: DataFrame, only: Iterable[str] | None = None,
         "layer", layer_of(F.col("file_path"), segment))
     if only is not None:
         out = out.filter(F.col("layer").isin(list(only)))
-    out = out.withColumn("v", parse_line(F.col("value")))
+    out = materialize(out, {"v": parse_line(F.col("value"))})
     out = out.withColumn("is_object", F.col("v").isNotNull())
     cols = ["line_id", "file_path", "line_number", "layer", "is_object"]
     return out.select(*cols, *(["v", "value"] if keep_variant else []))
