@@ -18,14 +18,18 @@ from pyspark.sql import functions as F
 MAX_GRAM = 3
 
 
+def _gram_at(lname, n: int):
+    """One-argument lambda for ``transform``: the n-gram starting at position i."""
+    return lambda i: F.struct(F.lit(n).alias("n"), F.substring(lname, i, n).alias("gram"))
+
+
 def _name_grams(lname):
     """``array<struct<n, gram>>`` of the distinct 1-, 2- and 3-grams, plus ``(0, '')``."""
     grams = [F.array(F.struct(F.lit(0).alias("n"), F.lit("").alias("gram")))]
     for n in range(1, MAX_GRAM + 1):
         starts = F.when(F.length(lname) >= n, F.sequence(F.lit(1), F.length(lname) - n + 1)).otherwise(
             F.array().cast("array<int>"))
-        grams.append(F.transform(starts, lambda i, n=n: F.struct(F.lit(n).alias("n"),
-                                                                   F.substring(lname, i, n).alias("gram"))))
+        grams.append(F.transform(starts, _gram_at(lname, n)))
     return F.array_distinct(F.flatten(F.array(*grams)))
 
 
