@@ -15,7 +15,10 @@ from pyspark.sql import functions as F
 from geotime.operators import features as feat
 from geotime.operators import geometry as geom
 from geotime.operators import markets
-from geotime.operators import guides, routes, search
+from geotime.operators import guides, hexcells, routes, search
+from geotime.functions import hexgrid
+from geotime.functions.geohash import geohash
+from geotime.functions.spherical import st_distance_km
 from geotime.operators import proximity as prox
 from geotime.plans import ingest, routing
 from geotime.session import new_work_dir, read_table
@@ -300,3 +303,85 @@ def stream_trade_quote_asof(spark: SparkSession, root: str) -> DataFrame:
         trades_glob="trades.parquet", quotes_glob="quotes.parquet")
     query.awaitTermination()
     return tick_enrichment.read_enriched(spark, os.path.join(work, "tables"))
+
+
+# Hexagonal grid jobs -------------------------------------------------------------
+
+
+def place_cells(spark: SparkSession, root: str, res: int = hexcells.DEFAULT_RES) -> DataFrame:
+    return hexcells.place_cells(curated(spark, root), res)
+
+
+def occupied_cells(spark: SparkSession, root: str, res: int = hexcells.DEFAULT_RES) -> DataFrame:
+    return hexcells.occupied_cells(curated(spark, root), res)
+
+
+def cell_density(spark: SparkSession, root: str, res: int = hexcells.DEFAULT_RES) -> DataFrame:
+    return hexcells.cell_density(curated(spark, root), res)
+
+
+def classify_density(spark: SparkSession, root: str, res: int = hexcells.DEFAULT_RES,
+                     low_pct: float = 20, high_pct: float = 50) -> DataFrame:
+    return hexcells.classify_density(hexcells.cell_density(curated(spark, root), res), low_pct, high_pct)
+
+
+def density_stats(spark: SparkSession, root: str, res: int = hexcells.DEFAULT_RES) -> DataFrame:
+    return hexcells.density_stats(hexcells.cell_density(curated(spark, root), res))
+
+
+def cell_universe(spark: SparkSession, root: str, res: int = hexcells.DEFAULT_RES) -> DataFrame:
+    return hexcells.cell_universe(curated(spark, root), res)
+
+
+def cell_boundaries(spark: SparkSession, root: str, res: int = hexcells.DEFAULT_RES) -> DataFrame:
+    return hexcells.cell_boundaries(cell_universe(spark, root, res))
+
+
+def cell_coverage(spark: SparkSession, root: str, res: int = hexcells.DEFAULT_RES,
+                  radius_km: float = hexcells.DEFAULT_RADIUS_KM) -> DataFrame:
+    cur = curated(spark, root)
+    bounds = hexcells.cell_boundaries(hexcells.cell_universe(cur, res))
+    return hexcells.cell_coverage(bounds, feat.station_locations(cur, drop_null=True), radius_km)
+
+
+def coverage_stats(spark: SparkSession, root: str, res: int = hexcells.DEFAULT_RES,
+                   radius_km: float = hexcells.DEFAULT_RADIUS_KM) -> DataFrame:
+    return hexcells.coverage_stats(cell_coverage(spark, root, res, radius_km))
+
+
+def coverage_report(spark: SparkSession, root: str, res: int = hexcells.DEFAULT_RES,
+                    radii_km=hexcells.REPORT_RADII_KM) -> DataFrame:
+    cur = curated(spark, root)
+    bounds = hexcells.cell_boundaries(hexcells.cell_universe(cur, res))
+    return hexcells.coverage_report(bounds, feat.station_locations(cur, drop_null=True), radii_km)
+
+
+def polygon_cells(spark: SparkSession, root: str, res: int = hexcells.POLYGON_RES) -> DataFrame:
+    return hexcells.polygon_cells(curated(spark, root), res)
+
+
+def area_coverage(spark: SparkSession, root: str, res: int = hexcells.POLYGON_RES,
+                  radius_km: float = hexcells.DEFAULT_RADIUS_KM) -> DataFrame:
+    cur = curated(spark, root)
+    return hexcells.area_coverage(hexcells.polygon_cells(cur, res),
+                                  feat.station_locations(cur, drop_null=True), radius_km)
+
+
+def buffer_coverage(spark: SparkSession, root: str, res: int = hexcells.DEFAULT_RES,
+                    radius_km: float = hexcells.DEFAULT_RADIUS_KM) -> DataFrame:
+    cur = curated(spark, root)
+    return hexcells.buffer_coverage(hexcells.cell_universe(cur, res),
+                                    feat.station_locations(cur, drop_null=True), res, radius_km)
+
+
+def geo_profile(spark: SparkSession, root: str, res: int = hexcells.DEFAULT_RES,
+                origin_lon: float = ROME[0], origin_lat: float = ROME[1]) -> DataFrame:
+    """One profile row per located place: geohash, km from the origin, dimension, SRID and cell."""
+    places = feat.located_places(curated(spark, root))
+    return places.select(
+        "line_id", "name",
+        geohash("longitude", "latitude", 20).alias("geohash"),
+        st_distance_km(lon1=F.lit(origin_lon), lat1=F.lit(origin_lat),
+                       lon2=F.col("longitude"), lat2=F.col("latitude")).alias("km_from_origin"),
+        F.lit(0).alias("dimension"), F.lit(4326).alias("srid"),
+        hexgrid.cell_of("longitude", "latitude", res).alias("h3_cell"))

@@ -1,0 +1,275 @@
+"""Hexagonal-grid (H3) jobs: cell membership, density, coverage and polygon fill.
+
+Points are indexed with the vectorised H3 codec of
+:mod:`geotime.functions.hexgrid` inside Arrow-batched pandas UDFs; everything
+else (distinct cells, counts, the station radius join, per-radius rates) is
+plain DataFrame work that Catalyst plans and Spark shuffles. Per-cell work
+such as boundaries runs once per distinct cell, never once per place.
+"""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from geotime.functions import hexgrid
+from geotime.functions.spherical import ST_RADIUS_M
+from geotime.operators import features as feat
+from geotime.operators.proximity import within_distance_pairs
+
+DEFAULT_RES = 5
+POLYGON_RES = 7
+DEFAULT_RADIUS_KM = 1.0
+REPORT_RADII_KM = (0.5, 1.0, 2.0, 5.0)
+KM_PER_DEGREE = math.pi * 6371.0088 / 180.0
+
+
+def whole_metres(radius_km: float) -> int:
+    """A radius in km as whole metres, cut toward zero."""
+    return math.trunc(radius_km * 1000)
+
+
+def with_cell(df: DataFrame, res: int, lon: str = "longitude", lat: str = "latitude") -> DataFrame:
+    """Add ``h3_cell`` (BIGINT) and ``h3_cell_text`` for each row's point at ``res``."""
+    return (df.withColumn("h3_cell", hexgrid.cell_of(lon, lat, res))
+              .withColumn("h3_cell_text", hexgrid.cell_text_of("h3_cell")))
+
+
+def grid_points(features: DataFrame) -> DataFrame:
+    """Curated points that the grid maps: places of any type and stations, with a valid point."""
+    places = feat.located_places(features)
+    stations = feat.station_locations(features, drop_null=True)
+    return places.unionByName(stations)
+
+
+def place_cells(features: DataFrame, res: int = DEFAULT_RES) -> DataFrame:
+    """Cell of every curated place and station at ``res``: ``line_id, layer, h3_cell, h3_cell_text``."""
+    return with_cell(grid_points(features), res).select("line_id", "layer", "h3_cell", "h3_cell_text")
+
+
+def occupied_cells(features: DataFrame, res: int = DEFAULT_RES) -> DataFrame:
+    """Distinct cells holding at least one place (any type)."""
+    cells = feat.located_places(features).select(hexgrid.cell_of("longitude", "latitude", res).alias("h3_cell"))
+    return cells.distinct().withColumn("h3_cell_text", hexgrid.cell_text_of("h3_cell"))
+
+
+def cell_universe(features: DataFrame, res: int = DEFAULT_RES) -> DataFrame:
+    """Distinct cells holding a place or a station: the area over which coverage is measured."""
+    cells = grid_points(features).select(hexgrid.cell_of("longitude", "latitude", res).alias("h3_cell"))
+    return cells.distinct().withColumn("h3_cell_text", hexgrid.cell_text_of("h3_cell"))
+
+
+def cell_density(features: DataFrame, res: int = DEFAULT_RES) -> DataFrame:
+    """Number of cities and towns (copies included) per cell, busiest first."""
+    cities = feat.city_locations(features).select(hexgrid.cell_of("longitude", "latitude", res).alias("h3_cell"))
+    counted = cities.groupBy("h3_cell").agg(F.count(F.lit(1)).alias("city_count"))
+    return counted.select("h3_cell", hexgrid.cell_text_of("h3_cell").alias("h3_cell_text"), "city_count")
+
+
+def classify_density(density: DataFrame, low_pct: float = 20, high_pct: float = 50) -> DataFrame:
+    """Label each cell High, Medium or Low relative to the busiest cell.
+
+    The maximum is a one-row aggregate joined to every cell, so no window puts
+    all cells in one partition. Thresholds are doubles in this operation order:
+    ``max * (pct / 100.0)``.
+    """
+    top = density.agg(F.max("city_count").cast("double").alias("_m"))
+    m = F.col("_m")
+    count = F.col("city_count")
+    high, low = m * (float(high_pct) / 100.0), m * (float(low_pct) / 100.0)
+    category = F.when(count >= high, "High").when(count >= low, "Medium").otherwise("Low")
+    pct = count / m * 100.0
+    return density.crossJoin(F.broadcast(top)).select(
+        "h3_cell", "city_count", category.alias("density_category"), pct.alias("density_pct"),
+        F.format_string("%.1f", F.round(pct, 1)).alias("density_pct_text"))
+
+
+def density_stats(density: DataFrame) -> DataFrame:
+    """One summary row: cells, cities, largest and mean count per occupied cell; zeros when empty."""
+    return density.agg(
+        F.count(F.lit(1)).alias("total_cells"),
+        F.coalesce(F.sum("city_count"), F.lit(0)).cast("bigint").alias("total_cities"),
+        F.coalesce(F.max("city_count"), F.lit(0)).cast("bigint").alias("max_cities_per_cell"),
+        F.coalesce(F.avg("city_count"), F.lit(0.0)).alias("avg_cities_per_cell"))
+
+
+def cell_boundaries(cells: DataFrame) -> DataFrame:
+    """Boundary polygon (``[longitude, latitude]`` vertices) and its spherical area centroid per cell."""
+    b = cells.select("h3_cell", hexgrid.boundary_of("h3_cell").alias("_b"))
+    return b.select("h3_cell", "_b.boundary", "_b.centroid_longitude", "_b.centroid_latitude")
+
+
+def _station_points(stations: DataFrame) -> DataFrame:
+    return stations.filter(F.col("longitude").isNotNull() & F.col("latitude").isNotNull()).select(
+        F.col("longitude").alias("s_lon"), F.col("latitude").alias("s_lat"))
+
+
+def nearest_station_distance(centroids: DataFrame, stations: DataFrame, within_m: float) -> DataFrame:
+    """Per cell, the distance (m) from its boundary centroid to the closest station within ``within_m``.
+
+    Cells (bounded in number by the grid) are the side replicated to the 27
+    neighbouring cubes of the radius join; stations, which grow with the data,
+    are read once. Cells with no station in reach get no row.
+    """
+    pairs = within_distance_pairs(
+        _station_points(stations), centroids.select("h3_cell", "centroid_longitude", "centroid_latitude"),
+        within_m, left_lon="s_lon", left_lat="s_lat",
+        right_lon="centroid_longitude", right_lat="centroid_latitude")
+    return pairs.groupBy("h3_cell").agg(F.min("distance_m").alias("nearest_m"))
+
+
+def cell_coverage(boundaries: DataFrame, stations: DataFrame, radius_km: float = DEFAULT_RADIUS_KM) -> DataFrame:
+    """Flag each cell covered (1) when its boundary centroid is within the radius of some station."""
+    radius_m = whole_metres(radius_km)
+    near = nearest_station_distance(boundaries, stations, radius_m)
+    flagged = boundaries.join(near, "h3_cell", "left")
+    return flagged.select("h3_cell", hexgrid.cell_text_of("h3_cell").alias("h3_cell_text"),
+                          F.when(F.col("nearest_m") <= F.lit(float(radius_m)), 1).otherwise(0).alias("is_covered"))
+
+
+def coverage_stats(coverage: DataFrame) -> DataFrame:
+    """One row: total, covered and uncovered cells and the covered share in percent (0 when empty)."""
+    covered = F.coalesce(F.sum("is_covered"), F.lit(0)).cast("bigint")
+    total = F.count(F.lit(1))
+    out = coverage.agg(total.alias("total_cells"), covered.alias("covered_cells"))
+    return out.select(
+        "total_cells", "covered_cells", (F.col("total_cells") - F.col("covered_cells")).alias("uncovered_cells"),
+        F.coalesce(F.try_divide(F.col("covered_cells").cast("double"), F.col("total_cells").cast("double")) * 100.0,
+                   F.lit(0.0)).alias("coverage_rate"))
+
+
+def coverage_report(boundaries: DataFrame, stations: DataFrame,
+                    radii_km: Sequence[float] = REPORT_RADII_KM) -> DataFrame:
+    """Coverage at several radii in one pass: one radius join at the largest radius, then one aggregate."""
+    radii = sorted({float(r) for r in radii_km})
+    if not radii:
+        raise ValueError("coverage_report needs at least one radius")
+    near = nearest_station_distance(boundaries, stations, whole_metres(max(radii)))
+    cells = boundaries.select("h3_cell").join(near, "h3_cell", "left")
+    aggs = [F.count(F.lit(1)).alias("total_cells")]
+    aggs += [F.count_if(F.col("nearest_m") <= F.lit(float(whole_metres(r)))).alias(f"c{n}")
+             for n, r in enumerate(radii)]
+    wide = cells.agg(*aggs)
+    rows = F.explode(F.array(*[F.struct(F.lit(r).alias("radius_km"), F.col(f"c{n}").alias("covered_cells"))
+                               for n, r in enumerate(radii)]))
+    long = wide.select("total_cells", rows.alias("r")).select("r.radius_km", "total_cells", "r.covered_cells")
+    return long.select(
+        "radius_km", "total_cells", "covered_cells",
+        (F.col("total_cells") - F.col("covered_cells")).alias("uncovered_cells"),
+        F.coalesce(F.try_divide(F.col("covered_cells").cast("double"), F.col("total_cells").cast("double")) * 100.0,
+                   F.lit(0.0)).alias("coverage_rate"))
+
+
+# --- polygons --------------------------------------------------------------
+
+def _ring_inside(ring: str, lon: str, lat: str) -> str:
+    """SQL: is (lon, lat) inside ``ring`` by ray casting along longitude, straight lon/lat edges.
+
+    A point level with a vertex's longitude moves west by one machine epsilon,
+    and the test is inclusive of both edge latitudes, as the grid's own
+    polygon test is. Rings spanning the antimeridian are unwrapped first.
+    """
+    trans = f"(array_max(transform({ring}, v_ -> v_.lon)) - array_min(transform({ring}, v_ -> v_.lon)) > 180)"
+    x = f"(CASE WHEN {trans} AND {{c}} < 0 THEN {{c}} + 360D ELSE {{c}} END)"
+    a, b = f"{ring}[e_ - 1]", f"{ring}[e_ % size({ring})]"
+    lo = f"(CASE WHEN {a}.lat > {b}.lat THEN {b} ELSE {a} END)"
+    hi = f"(CASE WHEN {a}.lat > {b}.lat THEN {a} ELSE {b} END)"
+    lo_x, hi_x = x.format(c=f"{lo}.lon"), x.format(c=f"{hi}.lon")
+    span = f"({lat} >= {lo}.lat AND {lat} <= {hi}.lat)"
+    nudged = f"(CASE WHEN {span} AND ({lo_x} = s_.x OR {hi_x} = s_.x) THEN s_.x - 2.220446049250313E-16D ELSE s_.x END)"
+    test = f"({lo_x} + ({hi_x} - {lo_x}) * try_divide({lat} - {lo}.lat, {hi}.lat - {lo}.lat))"
+    step = f"named_struct('x', {nudged}, 'inside', s_.inside != ({span} AND coalesce({test} > {nudged}, false)))"
+    in_box = (f"({lat} >= array_min(transform({ring}, v_ -> v_.lat)) AND {lat} <= array_max(transform({ring}, v_ -> v_.lat))"
+              f" AND {x.format(c=lon)} >= array_min(transform({ring}, v_ -> {x.format(c='v_.lon')}))"
+              f" AND {x.format(c=lon)} <= array_max(transform({ring}, v_ -> {x.format(c='v_.lon')})))")
+    walk = (f"aggregate(sequence(1, size({ring})), named_struct('x', {x.format(c=lon)}, 'inside', false),"
+            f" (s_, e_) -> {step}, s_ -> s_.inside)")
+    return f"(size({ring}) > 0 AND {in_box} AND {walk})"
+
+
+def _polygon_inside(poly: str, lon: str, lat: str) -> str:
+    return (f"({_ring_inside(f'{poly}[0]', lon, lat)}"
+            f" AND NOT exists(slice({poly}, 2, greatest(size({poly}) - 1, 0)), h_ -> {_ring_inside('h_', lon, lat)}))")
+
+
+def polygon_cells(features: DataFrame, res: int = POLYGON_RES) -> DataFrame:
+    """Cells at ``res`` whose centre lies inside each curated Polygon (outer ring, not in a hole).
+
+    Candidates come from a lattice of sample points over each polygon's
+    bounding box, spaced at half the mean edge length (under a third of the
+    smallest cell's inner radius even after the grid's distortion), so every
+    cell whose centre lies in the box holds a sample. Each distinct candidate
+    is then tested once at its centre with the grid's own point-in-polygon
+    rule. The work grows with polygon area over cell area.
+    """
+    step_km = hexgrid.average_edge_km(res) / 2.0
+    polys = features.filter(F.col("geo_kind") == "Polygon").select(
+        "line_id", F.col("geometry.parts")[0].alias("poly"))
+    outer = F.col("poly")[0]
+    boxed = polys.select(
+        "line_id", "poly",
+        F.array_min(F.transform(outer, lambda v: v["lat"])).alias("s"),
+        F.array_max(F.transform(outer, lambda v: v["lat"])).alias("n"),
+        F.array_min(F.transform(outer, lambda v: v["lon"])).alias("w"),
+        F.array_max(F.transform(outer, lambda v: v["lon"])).alias("e"))
+    lat_step = step_km / KM_PER_DEGREE
+    # Longitude steps shrink with the cosine of the latitude nearest the equator.
+    nearest_eq = F.when((F.col("s") <= 0) & (F.col("n") >= 0), F.lit(0.0)).otherwise(
+        F.least(F.abs("s"), F.abs("n")))
+    lon_step = F.lit(lat_step) / F.greatest(F.cos(F.radians(F.least(nearest_eq + 2 * lat_step, F.lit(89.9)))),
+                                            F.lit(1e-3))
+    sized = boxed.withColumns({
+        "lat0": F.col("s") - lat_step, "lon0": F.col("w") - lon_step * 1.0, "dlon": lon_step,
+        "nlat": F.ceil((F.col("n") - F.col("s")) / lat_step).cast("int") + 2,
+        "nlon": F.ceil((F.col("e") - F.col("w")) / lon_step).cast("int") + 2,
+    })
+    samples = (sized.select("line_id", "lat0", "lon0", "dlon", "nlon",
+                            F.explode(F.sequence(F.lit(0), F.col("nlat"))).alias("a"))
+               .select("line_id", (F.col("lat0") + F.col("a") * lat_step).alias("lat"), "lon0", "dlon",
+                       F.explode(F.sequence(F.lit(0), F.col("nlon"))).alias("b"))
+               .select("line_id", F.least(F.col("lat"), F.lit(90.0)).alias("lat"),
+                       (F.col("lon0") + F.col("b") * F.col("dlon")).alias("lon")))
+    wrapped = samples.withColumn("lon", F.when(F.col("lon") > 180, F.col("lon") - 360)
+                                 .when(F.col("lon") < -180, F.col("lon") + 360).otherwise(F.col("lon")))
+    candidates = wrapped.select("line_id", hexgrid.cell_of("lon", "lat", res).alias("h3_cell")).distinct()
+    centred = candidates.withColumn("_c", hexgrid.centre_of("h3_cell"))
+    tested = centred.join(polys, "line_id").filter(
+        F.expr(_polygon_inside("poly", "_c.longitude", "_c.latitude")))
+    return tested.select("line_id", "h3_cell")
+
+
+def area_coverage(cells: DataFrame, stations: DataFrame, radius_km: float = DEFAULT_RADIUS_KM) -> DataFrame:
+    """Per polygon, the share of its cells whose boundary centroid lies within the radius of a station."""
+    radius_m = whole_metres(radius_km)
+    distinct_cells = cell_boundaries(cells.select("h3_cell").distinct())
+    near = nearest_station_distance(distinct_cells, stations, radius_m)
+    flagged = cells.join(near, "h3_cell", "left")
+    out = flagged.groupBy("line_id").agg(
+        F.count(F.lit(1)).alias("total_cells"),
+        F.count_if(F.col("nearest_m") <= F.lit(float(radius_m))).alias("covered_cells"))
+    return out.withColumn("coverage_rate", F.col("covered_cells").cast("double") / F.col("total_cells") * 100.0)
+
+
+def buffer_coverage(universe: DataFrame, stations: DataFrame, res: int = DEFAULT_RES,
+                    radius_km: float = DEFAULT_RADIUS_KM) -> DataFrame:
+    """Flag each cell of the universe that touches some station's disc of ``radius_km``.
+
+    Candidate pairs come from the radius join at the radius widened by twice
+    the mean edge length (a bound on a cell's reach from its centroid); each
+    candidate is then tested exactly: the station lies in the cell, or the
+    disc reaches one of the cell's boundary edges.
+    """
+    radius_m = whole_metres(radius_km)
+    reach_m = radius_m + 2000.0 * hexgrid.average_edge_km(res)
+    bounds = cell_boundaries(universe.select("h3_cell"))
+    pairs = within_distance_pairs(
+        _station_points(stations), bounds.select("h3_cell", "centroid_longitude", "centroid_latitude"),
+        reach_m, left_lon="s_lon", left_lat="s_lat", right_lon="centroid_longitude", right_lat="centroid_latitude")
+    touching = pairs.filter(hexgrid.touches_disc("h3_cell", "s_lon", "s_lat", radius_m, ST_RADIUS_M)).select(
+        "h3_cell").distinct().withColumn("_t", F.lit(1))
+    return universe.join(touching, "h3_cell", "left").select(
+        "h3_cell", hexgrid.cell_text_of("h3_cell").alias("h3_cell_text"),
+        F.coalesce("_t", F.lit(0)).alias("touches_station"))

@@ -1,0 +1,208 @@
+"""H3 grid: published cells, exact round trips, and the grid jobs against brute force."""
+
+from __future__ import annotations
+
+import math
+
+import numpy as np
+import pytest
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from geotime import jobs
+from geotime.functions import hexgrid as H
+from geotime.functions.spherical import ST_RADIUS_M
+from geotime.operators import features as feat
+from geotime.operators import hexcells
+
+
+# Cells published with the H3 libraries' own examples: (lat, lng, res, cell).
+PUBLISHED = [
+    (37.3615593, -122.0553238, 7, "87283472bffffff"),
+    (37.769377, -122.388903, 9, "89283082e73ffff"),
+    (40.689167, -74.044444, 10, "8a2a1072b59ffff"),
+]
+
+
+@pytest.mark.parametrize("lat,lng,res,text", PUBLISHED)
+def test_published_cells(lat, lng, res, text):
+    cell = H.latlng_to_cell(np.array([lat]), np.array([lng]), res)
+    assert H.cell_text(cell)[0] == text
+
+
+def test_published_centre_and_boundary():
+    cell = np.array([int("87283472bffffff", 16)])
+    lat, lng = H.cell_to_latlng(cell)
+    assert lat[0] == pytest.approx(37.35171820183272, abs=1e-12)
+    assert lng[0] == pytest.approx(-122.05032565263946, abs=1e-12)
+    blat, blng, n = H.cell_to_boundary(cell)
+    assert n[0] == 6
+    assert (blat[0, 0], blng[0, 0]) == pytest.approx((37.341099093235684, -122.04156135164334), abs=1e-12)
+
+
+def test_cell_counts_and_round_trip():
+    rng = np.random.default_rng(7)
+    lat = np.degrees(np.arcsin(rng.uniform(-1, 1, 60000)))
+    lng = rng.uniform(-180, 180, 60000)
+    assert len(np.unique(H.latlng_to_cell(lat, lng, 0))) == 122
+    for res in range(16):
+        cells = H.latlng_to_cell(lat, lng, res)
+        clat, clng = H.cell_to_latlng(cells)
+        np.testing.assert_array_equal(H.latlng_to_cell(clat, clng, res), cells)
+        assert ((cells >> 52) & 15 == res).all()
+
+
+def test_every_pentagon_and_its_children_round_trip():
+    for res in (1, 2, 3):
+        cells = H._pentagon_children(res)
+        lat, lng = H.cell_to_latlng(cells)
+        np.testing.assert_array_equal(H.latlng_to_cell(lat, lng, res), cells)
+
+
+def test_boundaries_enclose_their_centroid():
+    rng = np.random.default_rng(3)
+    lat = np.degrees(np.arcsin(rng.uniform(-1, 1, 20000)))
+    lng = rng.uniform(-180, 180, 20000)
+    for res in (0, 1, 5):
+        cells = np.unique(H.latlng_to_cell(lat, lng, res))
+        blat, blng, n = H.cell_to_boundary(cells)
+        pent = H.is_pentagon(cells)
+        assert (n[pent] >= 5).all() and (n[~pent] >= 6).all() and (n <= 10).all()
+        clat, clng = H.spherical_polygon_centroid(blat, blng, n)
+        np.testing.assert_array_equal(H.latlng_to_cell(clat, clng, res), cells)
+
+
+def test_missing_coordinates_give_no_cell():
+    cells = H.latlng_to_cell(np.array([np.nan, 45.0, np.inf]), np.array([9.0, np.nan, 9.0]), 5)
+    assert (cells == 0).all()
+
+
+def test_place_cells_keep_every_row(spark, sf001):
+    cur = jobs.curated(spark, sf001)
+    cells = hexcells.place_cells(cur, 5)
+    expected = hexcells.grid_points(cur).count()
+    assert cells.count() == expected
+    assert cells.filter(F.col("h3_cell").isNull()).count() == 0
+    bad = cells.filter(F.col("h3_cell_text") != F.lower(F.hex("h3_cell"))).count()
+    assert bad == 0
+
+
+def test_density_counts_sum_to_cities(spark, sf001):
+    cur = jobs.curated(spark, sf001)
+    density = hexcells.cell_density(cur, 5)
+    total = density.agg(F.sum("city_count")).first()[0]
+    assert total == feat.city_locations(cur).count()
+    stats = hexcells.density_stats(density).first()
+    assert stats.total_cities == total and stats.total_cells == density.count()
+
+
+def test_classify_density_example(spark):
+    density = spark.createDataFrame([(i, c) for i, c in enumerate([10, 5, 4, 2, 1])], "h3_cell long, city_count long")
+    out = {r.city_count: r for r in hexcells.classify_density(density, 20, 50).collect()}
+    assert [out[c].density_category for c in (10, 5, 4, 2, 1)] == ["High", "High", "Medium", "Medium", "Low"]
+    assert out[5].density_pct == 50.0 and out[4].density_pct_text == "40.0"
+
+
+def test_empty_summaries_are_zero(spark):
+    empty = spark.createDataFrame([], "h3_cell long, city_count long")
+    assert tuple(hexcells.density_stats(empty).first()) == (0, 0, 0, 0.0)
+    cov = spark.createDataFrame([], "h3_cell long, h3_cell_text string, is_covered int")
+    assert tuple(hexcells.coverage_stats(cov).first()) == (0, 0, 0, 0.0)
+
+
+def _great_circle_m(lat1, lng1, lat2, lng2):
+    p1, p2 = np.radians(lat1), np.radians(lat2)
+    a = np.sin((p2 - p1) / 2) ** 2 + np.cos(p1) * np.cos(p2) * np.sin(np.radians(lng2 - lng1) / 2) ** 2
+    return 2 * np.arcsin(np.sqrt(np.minimum(a, 1.0))) * ST_RADIUS_M
+
+
+def test_coverage_matches_brute_force(spark, sf001):
+    cur = jobs.curated(spark, sf001)
+    bounds = hexcells.cell_boundaries(hexcells.cell_universe(cur, 5)).cache()
+    stations = feat.station_locations(cur, drop_null=True)
+    st = np.array([(r.latitude, r.longitude) for r in stations.collect()])
+    cells = bounds.select("h3_cell", "centroid_latitude", "centroid_longitude").collect()
+    report = {r.radius_km: r for r in hexcells.coverage_report(bounds, stations, (0.5, 2.0, 5.0, 20.0)).collect()}
+    last = -1
+    for radius_km in (0.5, 2.0, 5.0, 20.0):
+        want = {c.h3_cell for c in cells
+                if (_great_circle_m(c.centroid_latitude, c.centroid_longitude, st[:, 0], st[:, 1])
+                    <= hexcells.whole_metres(radius_km)).any()}
+        got = {r.h3_cell for r in hexcells.cell_coverage(bounds, stations, radius_km).collect() if r.is_covered}
+        assert got == want
+        row = report[radius_km]
+        assert row.covered_cells == len(want) and row.total_cells == len(cells)
+        assert row.covered_cells >= last
+        last = row.covered_cells
+    bounds.unpersist()
+
+
+_POLY_SCHEMA = T.StructType([
+    T.StructField("line_id", T.LongType()),
+    T.StructField("geo_kind", T.StringType()),
+    T.StructField("geometry", T.StructType([
+        T.StructField("parts", T.ArrayType(T.ArrayType(T.ArrayType(T.StructType([
+            T.StructField("lon", T.DoubleType()), T.StructField("lat", T.DoubleType())]))))),
+    ])),
+])
+
+
+def _ring(cx, cy, rx, ry, n, phase=0.0):
+    pts = [(cx + rx * math.cos(phase + 2 * math.pi * t / n), cy + ry * math.sin(phase + 2 * math.pi * t / n))
+           for t in range(n)]
+    return [{"lon": x, "lat": y} for x, y in pts + pts[:1]]
+
+
+def test_polygon_cells_match_brute_force(spark):
+    # A made-up lake with an island, a thin sliver and a polygon smaller than any cell.
+    lake = [_ring(12.0, 42.0, 0.12, 0.08, 9), _ring(12.01, 42.0, 0.03, 0.02, 5, 0.3)]
+    sliver = [_ring(13.0, 43.0, 0.2, 0.004, 4)]
+    tiny = [_ring(14.0, 44.0, 0.0005, 0.0005, 6)]
+    rows = [(1, "Polygon", {"parts": [lake]}), (2, "Polygon", {"parts": [sliver]}),
+            (3, "Polygon", {"parts": [tiny]}), (4, "LineString", {"parts": [[lake[0]]]})]
+    df = spark.createDataFrame(rows, _POLY_SCHEMA)
+    res = 8
+    got = {(r.line_id, r.h3_cell) for r in hexcells.polygon_cells(df, res).collect()}
+    want = set()
+    step = H.average_edge_km(res) / 12 / 111.0
+    for line_id, _, geom in rows[:3]:
+        rings = geom["parts"][0]
+        lat = np.array([v["lat"] for v in rings[0]])
+        lng = np.array([v["lon"] for v in rings[0]])
+        gy, gx = np.meshgrid(np.arange(lat.min() - 0.02, lat.max() + 0.02, step),
+                             np.arange(lng.min() - 0.03, lng.max() + 0.03, step), indexing="ij")
+        cells = np.unique(H.latlng_to_cell(gy.ravel(), gx.ravel(), res))
+        clat, clng = H.cell_to_latlng(cells)
+
+        def inside(ring):
+            rl = np.array([[v["lat"] for v in ring]] * len(cells))
+            rg = np.array([[v["lon"] for v in ring]] * len(cells))
+            return H.point_in_rings(clat, clng, rl, rg, np.full(len(cells), len(ring)))
+
+        keep = inside(rings[0])
+        for hole in rings[1:]:
+            keep &= ~inside(hole)
+        want |= {(line_id, int(c)) for c in cells[keep]}
+    assert got == want
+    assert any(k[0] == 1 for k in want) and any(k[0] == 2 for k in want)
+    assert not any(k[0] == 3 for k in got)
+
+
+def test_buffer_coverage_matches_exact_test(spark, sf001):
+    cur = jobs.curated(spark, sf001)
+    universe = hexcells.cell_universe(cur, 5)
+    stations = feat.station_locations(cur, drop_null=True)
+    got = {r.h3_cell for r in hexcells.buffer_coverage(universe, stations, 5, 1.0).collect() if r.touches_station}
+    st = np.array([(r.latitude, r.longitude) for r in stations.collect()])
+    cells = np.array([r.h3_cell for r in universe.collect()], dtype=np.int64)
+    blat, blng, n = H.cell_to_boundary(cells)
+    want = set()
+    for row, cell in enumerate(cells):
+        m = len(st)
+        inside = H.latlng_to_cell(st[:, 0], st[:, 1], 5) == cell
+        edge = H.segment_distance_rad(st[:, 0], st[:, 1], np.repeat(blat[row:row + 1], m, 0),
+                                      np.repeat(blng[row:row + 1], m, 0), np.full(m, n[row])) * ST_RADIUS_M
+        if (inside | (edge <= 1000)).any():
+            want.add(int(cell))
+    assert got == want
+    assert universe.count() == hexcells.buffer_coverage(universe, stations, 5, 1.0).count()
