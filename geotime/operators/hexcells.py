@@ -40,9 +40,10 @@ def with_cell(df: DataFrame, res: int, lon: str = "longitude", lat: str = "latit
 
 def grid_points(features: DataFrame) -> DataFrame:
     """Curated points that the grid maps: places of any type and stations, with a valid point."""
-    places = feat.located_places(features)
-    stations = feat.station_locations(features, drop_null=True)
-    return places.unionByName(stations)
+    is_place = F.col("layer") == "places"
+    is_station = (F.col("layer") == "points") & (F.col("type") == "station")
+    located = F.col("longitude").isNotNull() & F.col("latitude").isNotNull()
+    return features.filter((is_place | is_station) & located)
 
 
 def place_cells(features: DataFrame, res: int = DEFAULT_RES) -> DataFrame:
