@@ -84,16 +84,37 @@ def nearest_to_point(targets: DataFrame, lon: float, lat: float, top_n: int = 5)
     return top.withColumn("rank", F.row_number().over(w).cast("int"))
 
 
+def first_search_radius(targets: DataFrame, k: int, per_disc: int = 4) -> float:
+    """A radius whose disc holds about ``per_disc * k`` targets at the targets' mean density.
+
+    Density is the target count over the spherical box that holds them, so
+    the candidates per probe stay near constant however large the data grows.
+    One aggregate row reaches the driver.
+    """
+    box = targets.agg(F.count(F.lit(1)).alias("n"),
+                      F.min("latitude").alias("s"), F.max("latitude").alias("n_"),
+                      F.min("longitude").alias("w"), F.max("longitude").alias("e")).first()
+    if not box or not box["n"]:
+        return HALF_GLOBE_M
+    span_lon = max(math.radians(box["e"] - box["w"]), 1e-6)
+    band = max(math.sin(math.radians(box["n_"])) - math.sin(math.radians(box["s"])), 1e-6)
+    area = ST_RADIUS_M ** 2 * span_lon * band
+    radius = math.sqrt(per_disc * k * area / (math.pi * box["n"]))
+    return min(max(radius, 1000.0), HALF_GLOBE_M)
+
+
 def nearest_join(probes: DataFrame, targets: DataFrame, k: int = 5, *,
-                 probe_key: str = "request_id", radii_m: Sequence[float] = (25_000.0, 200_000.0, 1_600_000.0),
-                 checkpoint: bool = True) -> DataFrame:
+                 probe_key: str = "request_id", radii_m: Sequence[float] | None = None,
+                 growth: float = 16.0, checkpoint: bool = True) -> DataFrame:
     """The ``k`` nearest targets of every probe, with both distance measures.
 
-    Each round joins the unfinished probes to targets within a radius. A probe
+    Each round joins the unfinished probes to targets within a radius: by
+    default first one holding about four times ``k`` targets at their mean
+    density, then ``growth`` times larger each round. A probe
     is finished once its k-th candidate is more than 1 m inside the radius (the
     metre covers the rounded sort key) or the radius spans the globe. The rest
-    retry with the next radius; unfinished probes are checkpointed between
-    rounds, so each round's plan stays short.
+    retry with the next radius. Each round's ranked candidates and the unfinished
+    probes are checkpointed, so each round is computed once and its plan stays short.
 
     ``probes`` have ``probe_key, p_lon, p_lat``; ``targets`` have ``line_id,
     osm_id, name, longitude, latitude``. Ties follow :func:`nearest_to_point`.
@@ -103,6 +124,15 @@ def nearest_join(probes: DataFrame, targets: DataFrame, k: int = 5, *,
     order = [F.col("st_distance_km").asc(), F.col("osm_id").asc_nulls_last(), F.col("line_id").asc()]
     w = Window.partitionBy(probe_key).orderBy(*order)
     pending = probes.filter(F.col("p_lon").isNotNull() & F.col("p_lat").isNotNull())
+    if checkpoint:
+        # Every round reads both sides again: materialise them once.
+        targets = targets.checkpoint()
+        pending = pending.checkpoint()
+    if radii_m is None:
+        radius, radii_m = first_search_radius(targets, k), []
+        while radius < HALF_GLOBE_M:
+            radii_m.append(radius)
+            radius *= growth
     results = []
     schedule = [*radii_m, HALF_GLOBE_M + 1.0]
     for i, radius in enumerate(schedule):
@@ -113,10 +143,10 @@ def nearest_join(probes: DataFrame, targets: DataFrame, k: int = 5, *,
         if last:
             results.append(ranked)
             break
+        if checkpoint:
+            ranked = ranked.checkpoint()
         kth = ranked.groupBy(probe_key).agg(F.count(F.lit(1)).alias("_n"), F.max("distance_m").alias("_far"))
         done_keys = kth.filter((F.col("_n") >= k) & (F.col("_far") <= radius - 1.0)).select(probe_key)
-        if checkpoint:
-            done_keys = done_keys.checkpoint()
         results.append(ranked.join(done_keys, probe_key, "left_semi"))
         pending = pending.join(done_keys, probe_key, "left_anti")
         if checkpoint:
