@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from geotime.functions.spherical import ST_RADIUS_M, distance_columns, st_distance_m
+from geotime.operators.ranking import top_k_per_group
 from geotime.session import shared_dir
 
 MIN_CUBE_M = 1.0
@@ -122,7 +123,6 @@ def nearest_join(probes: DataFrame, targets: DataFrame, k: int = 5, *,
     if checkpoint:
         shared_dir(probes.sparkSession)
     order = [F.col("st_distance_km").asc(), F.col("osm_id").asc_nulls_last(), F.col("line_id").asc()]
-    w = Window.partitionBy(probe_key).orderBy(*order)
     pending = probes.filter(F.col("p_lon").isNotNull() & F.col("p_lat").isNotNull())
     if checkpoint:
         # Every round reads both sides again: materialise them once.
@@ -138,8 +138,8 @@ def nearest_join(probes: DataFrame, targets: DataFrame, k: int = 5, *,
     for i, radius in enumerate(schedule):
         last = i == len(schedule) - 1
         cand = within_distance_pairs(pending, targets, radius, left_lon="p_lon", left_lat="p_lat")
-        ranked = (cand.withColumns(distance_columns(lon1="p_lon", lat1="p_lat", lon2="longitude", lat2="latitude"))
-                  .withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k))
+        scored = cand.withColumns(distance_columns(lon1="p_lon", lat1="p_lat", lon2="longitude", lat2="latitude"))
+        ranked = top_k_per_group(scored, [probe_key], order, k, split_on="line_id")
         if last:
             results.append(ranked)
             break

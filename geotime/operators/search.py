@@ -8,13 +8,17 @@ is keyed by an n-gram of its longest wildcard-free fragment: any name that
 matches must contain that fragment, hence that n-gram. The equi-join on the
 key yields the candidates, and the exact pattern filters them. Terms are
 answered once per distinct lower-case text and joined back to the requests.
+The ten best matches of a term are found in two stages, so an empty term,
+which matches every name, never ranks all places in one task.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from geotime.operators.ranking import top_k_per_group
+
 MAX_GRAM = 3
 
 
@@ -70,8 +74,8 @@ def search_by_name(requests: DataFrame, places: DataFrame, limit: int = 10) -> D
     matched = cand.filter(contains).withColumn(
         "match_priority",
         F.when(F.col("lname") == F.col("lterm"), 1).when(starts, 2).otherwise(3).cast("int"))
-    w = Window.partitionBy("lterm").orderBy("match_priority", "name", "line_id")
-    top = matched.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= limit)
+    order = [F.col("match_priority"), F.col("name"), F.col("line_id")]
+    top = top_k_per_group(matched, ["lterm"], order, limit, split_on="line_id")
     out = req.select("request_id", "lterm").join(top, "lterm", "inner")
     return out.select("request_id", F.col("rank").cast("int"), "line_id", "osm_id", "name", "type",
                       "longitude", "latitude", "match_priority")
