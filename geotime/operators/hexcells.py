@@ -196,46 +196,54 @@ def _polygon_inside(poly: str, lon: str, lat: str) -> str:
             f" AND NOT exists(slice({poly}, 2, greatest(size({poly}) - 1, 0)), h_ -> {_ring_inside('h_', lon, lat)}))")
 
 
-def polygon_cells(features: DataFrame, res: int = POLYGON_RES) -> DataFrame:
+def polygon_cells(features: DataFrame, res: int = POLYGON_RES, coarsen: int = 1) -> DataFrame:
     """Cells at ``res`` whose centre lies inside each curated Polygon (outer ring, not in a hole).
 
-    Candidates come from a lattice of sample points over each polygon's
-    bounding box, spaced at half the mean edge length (under a third of the
-    smallest cell's inner radius even after the grid's distortion), so every
-    cell whose centre lies in the box holds a sample. Each distinct candidate
-    is then tested once at its centre with the grid's own point-in-polygon
-    rule. The work grows with polygon area over cell area.
+    Candidates are found top-down. Each polygon's bounding box, widened by how
+    far a cell's centre can lie from its ancestor's ``coarsen`` levels up, is
+    sampled at half the mean edge length of that coarser level. That spacing is
+    under a third of the smallest coarse cell's inner radius even after the
+    grid's distortion, so every coarse cell centred in the widened box holds a
+    sample. The distinct coarse cells are then expanded to all their children
+    at ``res``, and each child is tested once at its centre with the grid's own
+    point-in-polygon rule. The work is about one decode and one ring test per
+    cell near the polygon.
     """
-    step_km = hexgrid.average_edge_km(res) / 2.0
+    coarse = max(res - coarsen, 0)
+    step_km = hexgrid.average_edge_km(coarse) / 2.0
+    # A child's centre lies within about 0.66 of its parent's edge from the parent's
+    # centre; 1.5 covers the grid's distortion.
+    pad_km = 1.5 * sum(hexgrid.average_edge_km(level) for level in range(coarse, res)) + step_km
     polys = features.filter(F.col("geo_kind") == "Polygon").select(
         "line_id", F.col("geometry.parts")[0].alias("poly"))
     outer = F.col("poly")[0]
+    lat_step, lat_pad = step_km / KM_PER_DEGREE, pad_km / KM_PER_DEGREE
     boxed = polys.select(
-        "line_id", "poly",
-        F.array_min(F.transform(outer, lambda v: v["lat"])).alias("s"),
-        F.array_max(F.transform(outer, lambda v: v["lat"])).alias("n"),
+        "line_id",
+        (F.array_min(F.transform(outer, lambda v: v["lat"])) - lat_pad).alias("s"),
+        (F.array_max(F.transform(outer, lambda v: v["lat"])) + lat_pad).alias("n"),
         F.array_min(F.transform(outer, lambda v: v["lon"])).alias("w"),
         F.array_max(F.transform(outer, lambda v: v["lon"])).alias("e"))
-    lat_step = step_km / KM_PER_DEGREE
-    # Longitude steps shrink with the cosine of the latitude nearest the equator.
+    # Degrees of longitude per km grow away from the equator: size both the steps and
+    # the padding at the latitude of the box nearest the equator and at its farthest.
     nearest_eq = F.when((F.col("s") <= 0) & (F.col("n") >= 0), F.lit(0.0)).otherwise(
         F.least(F.abs("s"), F.abs("n")))
-    lon_step = F.lit(lat_step) / F.greatest(F.cos(F.radians(F.least(nearest_eq + 2 * lat_step, F.lit(89.9)))),
-                                            F.lit(1e-3))
+    farthest = F.least(F.greatest(F.abs("s"), F.abs("n")), F.lit(89.0))
+    lon_step = F.lit(lat_step) / F.greatest(F.cos(F.radians(F.least(nearest_eq, F.lit(89.9)))), F.lit(1e-3))
+    lon_pad = F.lit(lat_pad) / F.cos(F.radians(farthest))
     sized = boxed.withColumns({
-        "lat0": F.col("s") - lat_step, "lon0": F.col("w") - lon_step * 1.0, "dlon": lon_step,
-        "nlat": F.ceil((F.col("n") - F.col("s")) / lat_step).cast("int") + 2,
-        "nlon": F.ceil((F.col("e") - F.col("w")) / lon_step).cast("int") + 2,
-    })
-    samples = (sized.select("line_id", "lat0", "lon0", "dlon", "nlon",
+        "w": F.col("w") - lon_pad, "e": F.col("e") + lon_pad, "dlon": lon_step,
+        "nlat": F.ceil((F.col("n") - F.col("s")) / lat_step).cast("int"),
+    }).withColumn("nlon", F.least(F.ceil((F.col("e") - F.col("w")) / F.col("dlon")), F.lit(1 << 20)).cast("int"))
+    samples = (sized.select("line_id", "s", "w", "dlon", "nlon",
                             F.explode(F.sequence(F.lit(0), F.col("nlat"))).alias("a"))
-               .select("line_id", (F.col("lat0") + F.col("a") * lat_step).alias("lat"), "lon0", "dlon",
-                       F.explode(F.sequence(F.lit(0), F.col("nlon"))).alias("b"))
-               .select("line_id", F.least(F.col("lat"), F.lit(90.0)).alias("lat"),
-                       (F.col("lon0") + F.col("b") * F.col("dlon")).alias("lon")))
-    wrapped = samples.withColumn("lon", F.when(F.col("lon") > 180, F.col("lon") - 360)
-                                 .when(F.col("lon") < -180, F.col("lon") + 360).otherwise(F.col("lon")))
-    candidates = wrapped.select("line_id", hexgrid.cell_of("lon", "lat", res).alias("h3_cell")).distinct()
+               .select("line_id", F.least(F.col("s") + F.col("a") * lat_step, F.lit(90.0)).alias("lat"),
+                       "w", "dlon", F.explode(F.sequence(F.lit(0), F.col("nlon"))).alias("b"))
+               .select("line_id", F.greatest(F.col("lat"), F.lit(-90.0)).alias("lat"),
+                       (F.col("w") + F.col("b") * F.col("dlon")).alias("lon")))
+    wrapped = samples.withColumn("lon", F.pmod(F.col("lon") + 180.0, F.lit(360.0)) - 180.0)
+    parents = wrapped.select("line_id", hexgrid.cell_of("lon", "lat", coarse).alias("_p")).distinct()
+    candidates = parents.select("line_id", F.explode(hexgrid.children_of("_p", res)).alias("h3_cell"))
     centred = candidates.withColumn("_c", hexgrid.centre_of("h3_cell"))
     tested = centred.join(polys, "line_id").filter(
         F.expr(_polygon_inside("poly", "_c.longitude", "_c.latitude")))

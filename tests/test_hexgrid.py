@@ -206,3 +206,23 @@ def test_buffer_coverage_matches_exact_test(spark, sf001):
             want.add(int(cell))
     assert got == want
     assert universe.count() == hexcells.buffer_coverage(universe, stations, 5, 1.0).count()
+
+
+def test_children_of_all_base_cells_are_the_whole_grid():
+    rng = np.random.default_rng(11)
+    lat = np.degrees(np.arcsin(rng.uniform(-1, 1, 100000)))
+    base = np.unique(H.latlng_to_cell(lat, rng.uniform(-180, 180, 100000), 0))
+    kids = H.cell_to_children(base, 2)
+    kids = kids[kids != 0]
+    assert len(base) == 122 and len(np.unique(kids)) == len(kids) == 2 + 120 * 49
+    clat, clng = H.cell_to_latlng(kids)
+    np.testing.assert_array_equal(H.latlng_to_cell(clat, clng, 2), kids)
+
+
+def test_polygon_cells_do_not_depend_on_coarsening(spark):
+    # A made-up region spanning several coarse cells.
+    rows = [(7, "Polygon", {"parts": [[_ring(10.0, 45.0, 0.35, 0.2, 11)]]})]
+    df = spark.createDataFrame(rows, _POLY_SCHEMA)
+    direct = {r.h3_cell for r in hexcells.polygon_cells(df, 7, coarsen=0).collect()}
+    coarse = {r.h3_cell for r in hexcells.polygon_cells(df, 7, coarsen=3).collect()}
+    assert direct == coarse and len(direct) > 50
