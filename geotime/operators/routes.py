@@ -44,7 +44,8 @@ def normalize_pick_records(picks: DataFrame) -> DataFrame:
     """Display records of plain strings: '' for missing text, six-decimal coordinates."""
     def coord(c):
         d = parse_coordinate(c)
-        return F.coalesce(F.format_string("%.6f", d), F.lit(""))
+        # format_string writes a NULL argument as the text 'null', so test for it first.
+        return F.when(d.isNotNull(), F.format_string("%.6f", d)).otherwise(F.lit(""))
 
     return picks.select(
         "pick_id", *[F.coalesce(F.col(c), F.lit("")).alias(c) for c in ("osm_id", "name", "type")],
