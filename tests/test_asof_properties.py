@@ -91,14 +91,15 @@ def _brute(left, right):
     return sorted(out, key=lambda x: x[0])
 
 
-@settings(max_examples=12, deadline=None, suppress_health_check=list(HealthCheck))
+@settings(max_examples=20, deadline=None, suppress_health_check=list(HealthCheck))
 @given(
     left=st.lists(st.tuples(st.sampled_from(["a", "b", None]), st.integers(0, 5000)), min_size=1, max_size=30),
     right=st.lists(st.tuples(st.sampled_from(["a", "b", None]), st.integers(0, 5000)), max_size=30),
     bucket=st.sampled_from([1, 7, 60, 600, 100000]),
     keyed=st.booleans(),
+    max_rows=st.sampled_from([None, 2, 1_000_000]),
 )
-def test_asof_equals_brute_force_for_any_bucket(spark, left, right, bucket, keyed):
+def test_asof_equals_brute_force_for_any_bucket(spark, left, right, bucket, keyed, max_rows):
     base = dt.datetime(2024, 1, 1)
     lrows = [(k if keyed else "k", base + dt.timedelta(seconds=s), i) for i, (k, s) in enumerate(left)]
     # Right times are unique per key so the latest row is unambiguous; values encode the time.
@@ -113,10 +114,10 @@ def test_asof_equals_brute_force_for_any_bucket(spark, left, right, bucket, keye
     if keyed:
         rdf = rdf.withColumnRenamed("rkey", "key")
         got = asof_join(ldf, rdf.withColumnRenamed("rt", "t2"), left_time="t", right_time="t2", by=["key"],
-                        right_cols=["v"], bucket_seconds=bucket)
+                        right_cols=["v"], bucket_seconds=bucket, max_bucket_rows=max_rows)
     else:
         got = asof_join(ldf.drop("key"), rdf.drop("rkey"), left_time="t", right_time="rt", right_cols=["v"],
-                        bucket_seconds=bucket)
+                        bucket_seconds=bucket, max_bucket_rows=max_rows)
     got = sorted(((r.lid, r.v) for r in got.collect()), key=lambda x: x[0])
     assert got == _brute(lrows, rrows)
 
