@@ -235,8 +235,11 @@ def polygon_cells(features: DataFrame, res: int = POLYGON_RES, coarsen: int = 1)
         "w": F.col("w") - lon_pad, "e": F.col("e") + lon_pad, "dlon": lon_step,
         "nlat": F.ceil((F.col("n") - F.col("s")) / lat_step).cast("int"),
     }).withColumn("nlon", F.least(F.ceil((F.col("e") - F.col("w")) / F.col("dlon")), F.lit(1 << 20)).cast("int"))
-    samples = (sized.select("line_id", "s", "w", "dlon", "nlon",
-                            F.explode(F.sequence(F.lit(0), F.col("nlat"))).alias("a"))
+    # Latitude rows are spread over tasks before each expands to its longitudes,
+    # so one very large polygon is sampled by many tasks, not the one that read it.
+    rows = sized.select("line_id", "s", "w", "dlon", "nlon",
+                        F.explode(F.sequence(F.lit(0), F.col("nlat"))).alias("a")).repartition("line_id", "a")
+    samples = (rows
                .select("line_id", F.least(F.col("s") + F.col("a") * lat_step, F.lit(90.0)).alias("lat"),
                        "w", "dlon", F.explode(F.sequence(F.lit(0), F.col("nlon"))).alias("b"))
                .select("line_id", F.greatest(F.col("lat"), F.lit(-90.0)).alias("lat"),
