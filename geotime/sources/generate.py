@@ -1,9 +1,9 @@
 """Seeded synthetic sales and exchange rates for sizing the currency as-of join.
 
-The performance workload the map project measures itself with is a million
-yen sales at random times over a year, matched against one USD rate per
-minute. These generators build the same shapes with ``spark.range``, so they
-scale to any row count across the cluster and give identical rows for a seed.
+The sizing workload for the currency as-of join is a million yen sales at
+random times over a year, matched against one USD rate per minute. These
+generators build those shapes with ``spark.range``, so they scale to any row
+count across the cluster and give identical rows for a seed.
 """
 
 from __future__ import annotations
