@@ -134,3 +134,21 @@ def test_plans_avoid_nested_loops_and_python(spark, data_dir):
     for name in ("station_place_pairs_within_radius", "compare_distances_from_origin"):
         plan = _plan(getattr(jobs, name)(spark, root))
         assert "EvalPython" not in plan, name
+
+
+def test_latest_inner_keys_and_quote_times_equal_ranking_form(spark, data_dir):
+    import duckdb
+
+    root = os.path.join(data_dir, "sf0.01")
+    got = {(r.id, r.trade_datetime, r.quote_datetime)
+           for r in jobs.trade_quote_latest_inner(spark, root).collect()}
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    want = con.execute(f"""
+        SELECT t.id, t.datetime, max(q.datetime)
+        FROM read_parquet('{root}/trades.parquet') t
+        JOIN read_parquet('{root}/quotes.parquet') q ON t.ticker = q.ticker AND q.datetime <= t.datetime
+        GROUP BY t.id, t.datetime
+    """).fetchall()
+    want = {(i, a.replace(tzinfo=None), b.replace(tzinfo=None)) for i, a, b in want}
+    assert got == want
