@@ -21,6 +21,7 @@ PUBLISHED = [
     (37.3615593, -122.0553238, 7, "87283472bffffff"),
     (37.769377, -122.388903, 9, "89283082e73ffff"),
     (40.689167, -74.044444, 10, "8a2a1072b59ffff"),
+    (37.775938728915946, -122.41795063018799, 9, "8928308280fffff"),
 ]
 
 
@@ -35,6 +36,8 @@ def test_published_centre_and_boundary():
     lat, lng = H.cell_to_latlng(cell)
     assert lat[0] == pytest.approx(37.35171820183272, abs=1e-12)
     assert lng[0] == pytest.approx(-122.05032565263946, abs=1e-12)
+    lat, lng = H.cell_to_latlng(np.array([int("8928308280fffff", 16)]))
+    assert (lat[0], lng[0]) == pytest.approx((37.776702349435695, -122.41845932318309), abs=1e-12)
     blat, blng, n = H.cell_to_boundary(cell)
     assert n[0] == 6
     assert (blat[0, 0], blng[0, 0]) == pytest.approx((37.341099093235684, -122.04156135164334), abs=1e-12)
