@@ -9,7 +9,6 @@ another, across batches, stops and restarts.
 
 from __future__ import annotations
 
-import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
