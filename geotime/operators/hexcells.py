@@ -270,18 +270,24 @@ def buffer_coverage(universe: DataFrame, stations: DataFrame, res: int = DEFAULT
     """Flag each cell of the universe that touches some station's disc of ``radius_km``.
 
     Candidate pairs come from the radius join at the radius widened by twice
-    the mean edge length (a bound on a cell's reach from its centroid); each
-    candidate is then tested exactly: the station lies in the cell, or the
-    disc reaches one of the cell's boundary edges.
+    the mean edge length (a bound on a cell's reach from its centroid). A
+    station within the radius plus a safe inner radius of the centroid surely
+    touches the cell, so those cells need no further test; for the other cells
+    only the stations in the rim band are tested exactly (the station lies in
+    the cell, or the disc reaches one of its boundary edges).
     """
     radius_m = whole_metres(radius_km)
-    reach_m = radius_m + 2000.0 * hexgrid.average_edge_km(res)
+    edge_m = 1000.0 * hexgrid.average_edge_km(res)
+    reach_m, sure_m = radius_m + 2.0 * edge_m, radius_m + 0.3 * edge_m
     bounds = cell_boundaries(universe.select("h3_cell"))
     pairs = within_distance_pairs(
         _station_points(stations), bounds.select("h3_cell", "centroid_longitude", "centroid_latitude"),
         reach_m, left_lon="s_lon", left_lat="s_lat", right_lon="centroid_longitude", right_lat="centroid_latitude")
-    touching = pairs.filter(hexgrid.touches_disc("h3_cell", "s_lon", "s_lat", radius_m, ST_RADIUS_M)).select(
-        "h3_cell").distinct().withColumn("_t", F.lit(1))
+    sure = pairs.filter(F.col("distance_m") <= F.lit(sure_m)).select("h3_cell").distinct()
+    rim = pairs.join(sure, "h3_cell", "left_anti")
+    tested = rim.filter(hexgrid.touches_disc("h3_cell", "s_lon", "s_lat", radius_m, ST_RADIUS_M)).select(
+        "h3_cell").distinct()
+    touching = sure.unionByName(tested).distinct().withColumn("_t", F.lit(1))
     return universe.join(touching, "h3_cell", "left").select(
         "h3_cell", hexgrid.cell_text_of("h3_cell").alias("h3_cell_text"),
         F.coalesce("_t", F.lit(0)).alias("touches_station"))
