@@ -6,6 +6,8 @@ from dataclasses import dataclass
 
 import numpy as np
 
+from geotime.llm.shingles import mix
+
 
 @dataclass(frozen=True)
 class Repeats:
@@ -22,12 +24,21 @@ class Repeats:
     offset: np.ndarray
 
 
-def _suffix_words(data: np.ndarray, at: np.ndarray, room: np.ndarray, word: int) -> np.ndarray:
-    """Bytes 8 * word to 8 * word + 7 of each suffix as one number that sorts like them; 0 past its end."""
-    value = np.zeros(len(at), np.uint64)
-    for i in range(8 * word, 8 * word + 8):
-        value = value << np.uint64(8) | np.where(i < room, data[at + i], 0).astype(np.uint64)
-    return value
+def _eight_bytes(data: bytes) -> np.ndarray:
+    """The eight bytes from each place on, as one number that sorts like them."""
+    words = np.empty(len(data) // 8 * 8, np.uint64)
+    for i in range(8):
+        part = np.frombuffer(data, ">u8", (len(data) - i) // 8, i)
+        words[i::8][:len(part)] = part
+    return words
+
+
+def _leading(words: np.ndarray, room: np.ndarray | int) -> np.ndarray:
+    """The first ``room`` bytes of each word, the others zero."""
+    left = np.clip(room, 0, 8).astype(np.uint64) if isinstance(room, np.ndarray) else np.uint64(min(max(room, 0), 8))
+    # Two steps, as a shift by all 64 bits is undefined.
+    cut = (np.uint64(8) - left) * np.uint64(4)
+    return words >> cut >> cut << cut << cut
 
 
 def maximal_repeats(strings: list[bytes], least: int) -> Repeats:
@@ -40,24 +51,32 @@ def maximal_repeats(strings: list[bytes], least: int) -> Repeats:
     """
     sizes = np.array([len(s) for s in strings], np.int64)
     longest = int(sizes.max(initial=0))
-    data = np.frombuffer(b"".join(strings) + b"\0" * (longest + 16), np.uint8)
+    raw = b"".join(strings) + b"\0" * (longest + 24)
+    data, eight = np.frombuffer(raw, np.uint8), _eight_bytes(raw)
     counts = np.maximum(sizes - least + 1, 0)
     owner = np.repeat(np.arange(len(strings)), counts)
     offset = np.arange(len(owner)) - np.repeat(np.cumsum(counts) - counts, counts)
     at = (np.cumsum(sizes) - sizes)[owner] + offset
-    # Sorted on the first ``least`` bytes; then only suffixes that share them need the rest.
-    order = np.lexsort([_suffix_words(data, at, sizes[owner] - offset, w) for w in reversed(range(-(-least // 8)))]) if len(at) else np.empty(0, np.int64)
-    common = np.ones(max(0, len(order) - 1), bool)
-    for i in range(least):
-        common &= data[at[order[1:]] + i] == data[at[order[:-1]] + i]
-    inside = np.concatenate([common, [False]]) | np.concatenate([[False], common]) if len(order) else np.empty(0, bool)
-    order = order[inside]
-    owner, offset, at = owner[order], offset[order], at[order]
+
+    def first_words(at: np.ndarray) -> list[np.ndarray]:
+        return [_leading(eight[at + w], least - w) for w in range(0, least, 8)]
+
+    # A suffix whose first bytes occur once is in no repeat: only the others are sorted.
+    hashes = np.zeros(len(at), np.uint64)
+    for word in first_words(at):
+        hashes = mix(hashes * np.uint64(31) + word)
+    by_hash = np.argsort(hashes)
+    equal = hashes[by_hash[1:]] == hashes[by_hash[:-1]]
+    several = by_hash[np.append(equal, False) | np.append(False, equal)] if len(at) else by_hash
+    owner, offset, at = owner[several], offset[several], at[several]
     room = sizes[owner] - offset
-    run = np.cumsum(np.concatenate([[True], ~common]))[inside] if len(inside) else np.empty(0, np.int64)
-    words = [_suffix_words(data, at, room, w) for w in reversed(range(least // 8, -(-longest // 8)))]
-    again = np.lexsort([room, *words, run]) if len(at) else order
-    owner, offset, at, room, run = owner[again], offset[again], at[again], room[again], run[again]
+    words = [_leading(eight[at + w], room - w) for w in range(0, longest, 8)]
+    order = np.lexsort([room, *reversed(words)]) if len(at) else several
+    owner, offset, at, room = owner[order], offset[order], at[order], room[order]
+    differs = np.zeros(max(0, len(at) - 1), bool)
+    for word in first_words(at):
+        differs |= word[1:] != word[:-1]
+    run = np.cumsum(np.append(True, differs)) if len(at) else order
 
     prefix = np.zeros(len(at), np.int64)  # common prefix with the row before
     same = np.flatnonzero(run[1:] == run[:-1]) + 1

@@ -9,6 +9,7 @@ many times faster.
 from __future__ import annotations
 
 import re
+from array import array
 from functools import cache
 
 import numpy as np
@@ -30,6 +31,10 @@ _COARSE = re.compile(r" ?\S+|\s+(?!\S)|\s+")
 #: The same, with words and ASCII marks apart.
 _FINE = re.compile(r" ?[^\s!-/:-@\[-`{-~]+| ?[!-/:-@\[-`{-~]+|\s+(?!\S)|\s+")
 
+#: Letters that no tokenizer changes or splits, other than by case.
+_LETTERS = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz" + "".join(map(chr, (*range(0xC0, 0xD7), *range(0xD8, 0xF7), *range(0xF8, 0x100))))
+_PLAIN_WORD = re.compile(f" ?[{_LETTERS}]+")
+
 #: A longer piece is not kept.
 _LONG_PIECE = 60
 
@@ -44,6 +49,23 @@ class TextEncoder:
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
         self.pieces: dict[str, bytes] = {}
+        # How the tokenizer writes each letter, and a space before a word, for its model.
+        self.model, self.spelling = self.tokenizer.model, {ord(c): self._spelt(c) for c in _LETTERS}
+        self.spelling[ord(" ")] = self._spelt(" a").removesuffix(self._spelt("a"))
+
+    def _spelt(self, text: str) -> str:
+        normal = self.tokenizer.normalizer.normalize_str(text) if self.tokenizer.normalizer else text
+        return "".join(part for part, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(normal))
+
+    def _encode_pieces(self, pieces: list[str]) -> dict[str, bytes]:
+        """Ids of each piece. A plain word goes straight to the model, the others through all steps."""
+        found, other = {}, []
+        for piece in pieces:
+            if _PLAIN_WORD.fullmatch(piece):
+                found[piece] = array("I", [t.id for t in self.model.tokenize(piece.translate(self.spelling))]).tobytes()
+            else:
+                other.append(piece)
+        return found | dict(zip(other, self._encode_each(other), strict=True)) if other else found
 
     def _encode_each(self, texts: list[str]) -> list[bytes]:
         return [np.array(e.ids, "<u4").tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
@@ -58,7 +80,7 @@ class TextEncoder:
         known = self.pieces
         missing = list(set(parts).difference(known))
         if missing:
-            fresh = dict(zip(missing, self._encode_each(missing), strict=True))
+            fresh = self._encode_pieces(missing)
             if len(known) < CACHED_PIECES:
                 known.update((k, v) for k, v in fresh.items() if len(k) <= _LONG_PIECE)
             return np.frombuffer(b"".join([fresh[p] if p in fresh else known[p] for p in parts]), "<u4")
