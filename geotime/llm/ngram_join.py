@@ -32,7 +32,7 @@ TREES = 14
 DEPTH = 6
 
 #: Texts of a trie node that one block holds.
-BLOCK_TEXTS = 200
+BLOCK_TEXTS = 600
 
 _MULTIPLIERS = np.random.default_rng(5).integers(1, 1 << 63, (TREES, DEPTH), np.uint64) | np.uint64(1)
 _SKETCH = "doc_id long, set_hash long, set_size int, labels array<long>"
