@@ -1,8 +1,8 @@
 """Query jobs over a folder of tables: each takes ``(spark, root)``.
 
 ``root`` holds one Parquet table per name (``feature_lines``, ``quotes``, ...).
-Every job reads whole tables and returns a lazy DataFrame; nothing is
-collected to the driver.
+Every job reads whole tables and returns a DataFrame. Loads, streams and nearest
+searches run Spark jobs before they return; no job collects table rows.
 """
 
 from __future__ import annotations
@@ -15,8 +15,7 @@ from pyspark.sql import functions as F
 from geotime.operators import features as feat
 from geotime.operators import geometry as geom
 from geotime.operators import markets
-from geotime.operators import guides, hexcells, routes, search
-from geotime.functions import hexgrid
+from geotime.operators import areas, guides, routes, search
 from geotime.functions.geohash import geohash
 from geotime.functions.spherical import st_distance_km
 from geotime.operators import proximity as prox
@@ -280,108 +279,38 @@ def plan_trip_routes(spark: SparkSession, root: str) -> DataFrame:
 
 def incremental_feature_ingest(spark: SparkSession, root: str) -> DataFrame:
     work = new_work_dir(spark, "feature-stream")
-    query = feature_ingest.start_feature_ingest(spark, root, os.path.join(work, "tables"),
-                                                os.path.join(work, "checkpoint"), glob="feature_lines.parquet")
+    query = feature_ingest.start_feature_ingest(spark, os.path.join(root, "feature_lines.parquet"), os.path.join(work, "tables"),
+                                                os.path.join(work, "checkpoint"))
     query.awaitTermination()
     return feature_ingest.read_features(spark, os.path.join(work, "tables"))
 
 
 def stream_convert_payments(spark: SparkSession, root: str) -> DataFrame:
     work = new_work_dir(spark, "payment-stream")
-    query = payment_ledger.start_payment_ledger(spark, root, read_table(spark, root, "fx_rates"),
-                                                os.path.join(work, "ledger"), os.path.join(work, "checkpoint"),
-                                                glob="payments.parquet")
+    query = payment_ledger.start_payment_ledger(spark, os.path.join(root, "payments.parquet"), read_table(spark, root, "fx_rates"),
+                                                os.path.join(work, "ledger"), os.path.join(work, "checkpoint"))
     query.awaitTermination()
     return payment_ledger.read_ledger(spark, os.path.join(work, "ledger"))
 
 
+def quote_activity_before_trade(spark: SparkSession, root: str, lookback_seconds: int = 300) -> DataFrame:
+    """Quotes in the last minutes before each trade: number, lowest bid, highest ask, mean mid-price."""
+    return markets.quote_activity(read_table(spark, root, "trades"), read_table(spark, root, "quotes"), lookback_seconds)
+
+
 def stream_trade_quote_asof(spark: SparkSession, root: str) -> DataFrame:
-    """Trades and quotes streamed from the table folder (each table arrives as one file)."""
+    """Trades and quotes streamed from the files of their tables."""
     work = new_work_dir(spark, "tick-stream")
     query = tick_enrichment.start_tick_enrichment(
-        spark, root, root, os.path.join(work, "tables"), os.path.join(work, "checkpoint"),
-        trades_glob="trades.parquet", quotes_glob="quotes.parquet")
+        spark, os.path.join(root, "trades.parquet"), os.path.join(root, "quotes.parquet"),
+        os.path.join(work, "tables"), os.path.join(work, "checkpoint"))
     query.awaitTermination()
     return tick_enrichment.read_enriched(spark, os.path.join(work, "tables"))
 
 
-# Hexagonal grid jobs -------------------------------------------------------------
-
-
-def place_cells(spark: SparkSession, root: str, res: int = hexcells.DEFAULT_RES) -> DataFrame:
-    return hexcells.place_cells(curated(spark, root), res)
-
-
-def occupied_cells(spark: SparkSession, root: str, res: int = hexcells.DEFAULT_RES) -> DataFrame:
-    return hexcells.occupied_cells(curated(spark, root), res)
-
-
-def cell_density(spark: SparkSession, root: str, res: int = hexcells.DEFAULT_RES) -> DataFrame:
-    return hexcells.cell_density(curated(spark, root), res)
-
-
-def classify_density(spark: SparkSession, root: str, res: int = hexcells.DEFAULT_RES,
-                     low_pct: float = 20, high_pct: float = 50) -> DataFrame:
-    return hexcells.classify_density(hexcells.cell_density(curated(spark, root), res), low_pct, high_pct)
-
-
-def density_stats(spark: SparkSession, root: str, res: int = hexcells.DEFAULT_RES) -> DataFrame:
-    return hexcells.density_stats(hexcells.cell_density(curated(spark, root), res))
-
-
-def cell_universe(spark: SparkSession, root: str, res: int = hexcells.DEFAULT_RES) -> DataFrame:
-    return hexcells.cell_universe(curated(spark, root), res)
-
+# Area analysis --------------------------------------------------------------------
 
-def cell_boundaries(spark: SparkSession, root: str, res: int = hexcells.DEFAULT_RES) -> DataFrame:
-    return hexcells.cell_boundaries(cell_universe(spark, root, res))
 
-
-def cell_coverage(spark: SparkSession, root: str, res: int = hexcells.DEFAULT_RES,
-                  radius_km: float = hexcells.DEFAULT_RADIUS_KM) -> DataFrame:
-    cur = curated(spark, root)
-    bounds = hexcells.cell_boundaries(hexcells.cell_universe(cur, res))
-    return hexcells.cell_coverage(bounds, feat.station_locations(cur, drop_null=True), radius_km)
-
-
-def coverage_stats(spark: SparkSession, root: str, res: int = hexcells.DEFAULT_RES,
-                   radius_km: float = hexcells.DEFAULT_RADIUS_KM) -> DataFrame:
-    return hexcells.coverage_stats(cell_coverage(spark, root, res, radius_km))
-
-
-def coverage_report(spark: SparkSession, root: str, res: int = hexcells.DEFAULT_RES,
-                    radii_km=hexcells.REPORT_RADII_KM) -> DataFrame:
-    cur = curated(spark, root)
-    bounds = hexcells.cell_boundaries(hexcells.cell_universe(cur, res))
-    return hexcells.coverage_report(bounds, feat.station_locations(cur, drop_null=True), radii_km)
-
-
-def polygon_cells(spark: SparkSession, root: str, res: int = hexcells.POLYGON_RES) -> DataFrame:
-    return hexcells.polygon_cells(curated(spark, root), res)
-
-
-def area_coverage(spark: SparkSession, root: str, res: int = hexcells.POLYGON_RES,
-                  radius_km: float = hexcells.DEFAULT_RADIUS_KM) -> DataFrame:
-    cur = curated(spark, root)
-    return hexcells.area_coverage(hexcells.polygon_cells(cur, res),
-                                  feat.station_locations(cur, drop_null=True), radius_km)
-
-
-def buffer_coverage(spark: SparkSession, root: str, res: int = hexcells.DEFAULT_RES,
-                    radius_km: float = hexcells.DEFAULT_RADIUS_KM) -> DataFrame:
-    cur = curated(spark, root)
-    return hexcells.buffer_coverage(hexcells.cell_universe(cur, res),
-                                    feat.station_locations(cur, drop_null=True), res, radius_km)
-
-
-def geo_profile(spark: SparkSession, root: str, res: int = hexcells.DEFAULT_RES,
-                origin_lon: float = ROME[0], origin_lat: float = ROME[1]) -> DataFrame:
-    """One profile row per located place: geohash, km from the origin, dimension, SRID and cell."""
-    places = feat.located_places(curated(spark, root))
-    return places.select(
-        "line_id", "name",
-        geohash("longitude", "latitude", 20).alias("geohash"),
-        st_distance_km(lon1=F.lit(origin_lon), lat1=F.lit(origin_lat),
-                       lon2=F.col("longitude"), lat2=F.col("latitude")).alias("km_from_origin"),
-        F.lit(0).alias("dimension"), F.lit(4326).alias("srid"),
-        hexgrid.cell_of("longitude", "latitude", res).alias("h3_cell"))
+def area_service_map(spark: SparkSession, root: str) -> DataFrame:
+    """Places, city density and station coverage per square of an eighth of a degree."""
+    return areas.area_service_map(curated(spark, root))

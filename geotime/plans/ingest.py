@@ -42,7 +42,8 @@ def ingest_map_features(lines: DataFrame, target: str, layers=MAP_LAYERS) -> Dat
     finally:
         staged.unpersist()
     spark = lines.sparkSession
-    stored_raw = spark.read.parquet(os.path.join(target, "raw"))
+    # The schema is given, as a load without one valid line leaves no file to infer it from.
+    stored_raw = spark.read.schema(raw.schema).parquet(os.path.join(target, "raw"))
     typed = stored_raw.select(
         "line_id", "layer", "file_path", "line_number", "v",
         id_property(F.col("v")).alias("osm_id"),
@@ -58,9 +59,9 @@ def load_summary(spark, target: str, lines: DataFrame, layers=MAP_LAYERS) -> Dat
     nd = (lines.filter(is_ndjson(F.col("file_path"))).withColumn("layer", layer_of(F.col("file_path")))
           .filter(F.col("layer").isin(list(layers))))
     staged = nd.groupBy("layer").agg(F.countDistinct("file_path").alias("files"), F.count(F.lit(1)).alias("lines"))
-    raw = spark.read.parquet(os.path.join(target, "raw")).groupBy("layer").agg(
+    raw = spark.read.schema("layer string").parquet(os.path.join(target, "raw")).groupBy("layer").agg(
         F.count(F.lit(1)).alias("raw_rows"))
-    feats = spark.read.parquet(os.path.join(target, "features")).groupBy("layer").agg(
+    feats = spark.read.schema("geo_kind string, layer string").parquet(os.path.join(target, "features")).groupBy("layer").agg(
         F.count(F.lit(1)).alias("curated_rows"),
         F.count_if(F.col("geo_kind").isNull()).alias("null_geometry_rows"))
     out = staged.join(raw, "layer", "left").join(feats, "layer", "left")

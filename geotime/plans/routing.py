@@ -23,36 +23,35 @@ def plan_trip_routes(picks: DataFrame, target: str, version: int | None = None)
 
     Summary: ``trip_id, stops`` (distinct valid stops), ``method`` ('exact',
     'greedy' or NULL below two stops), ``total_km`` and ``rejected_picks``
-    (picks dropped for unusable coordinates). Trips without a route are also
-    written to ``target/unrouted``.
+    (picks dropped for unusable coordinates). A trip without a route has one row
+    without stops in ``target/routes``.
     """
     spark = picks.sparkSession
     version = next_version() if version is None else version
-    clean = routes.clean_pick_coordinates(picks).persist()
+    clean = routes.clean_pick_coordinates(picks)
+    stops = routes.select_trip_stops(clean, cap=None).persist()
     try:
-        stops = routes.select_trip_stops(clean, cap=None).persist()
         exact_stops = stops.filter(F.col("stop_index") < routes.MAX_EXACT_STOPS)
         counts = stops.groupBy("trip_id").agg(F.count(F.lit(1)).cast("int").alias("stops"))
         small = counts.filter(F.col("stops") <= routes.MAX_EXACT_STOPS).select("trip_id")
         exact = routes.best_routes(exact_stops.join(small, "trip_id", "left_semi")).withColumn("method", F.lit("exact"))
         greedy = routes.greedy_routes(stops).withColumn("method", F.lit("greedy"))
         routed = exact.unionByName(greedy)
+        # A trip without a route is stored too, so that it replaces the route of an earlier run.
+        unrouted = picks.select("trip_id").distinct().join(counts.filter("stops >= 2"), "trip_id", "left_anti")
+        routed = routed.unionByName(unrouted, allowMissingColumns=True)
         write_version(routed, os.path.join(target, "routes"), version)
     finally:
-        clean.unpersist()
+        stops.unpersist()
     stored = read_latest_by_agg(spark, os.path.join(target, "routes"), ["trip_id"])
     stored = stored.filter(F.col("_version") == version)
     per_route = stored.groupBy("trip_id").agg(F.first("method").alias("method"), F.first("total_km").alias("total_km"))
     trips = picks.select("trip_id").distinct()
     rejected = picks.join(clean.select("pick_id"), "pick_id", "left_anti").groupBy("trip_id").agg(
         F.count(F.lit(1)).alias("rejected_picks"))
-    summary = (trips.join(counts, "trip_id", "left").join(per_route, "trip_id", "left")
+    return (trips.join(counts, "trip_id", "left").join(per_route, "trip_id", "left")
                .join(rejected, "trip_id", "left")
                .select("trip_id", F.coalesce("stops", F.lit(0)).cast("int").alias("stops"),
                        F.when(F.coalesce("stops", F.lit(0)) >= 2, F.col("method")).alias("method"),
                        F.when(F.coalesce("stops", F.lit(0)) >= 2, F.col("total_km")).alias("total_km"),
                        F.coalesce("rejected_picks", F.lit(0)).cast("bigint").alias("rejected_picks")))
-    summary.filter(F.col("method").isNull()).write.mode("overwrite").parquet(
-        os.path.join(target, "unrouted", f"_version={version}"))
-    stops.unpersist()
-    return summary

@@ -14,7 +14,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from geotime import jobs
-from geotime.functions import hexgrid as H
 from tests.compare import spark_rows
 from tests.reference_geojson import check_geometry, curate_rows, parse_object
 
@@ -88,25 +87,6 @@ def test_id_lookup_and_major_places(spark, sf001, brute):
     assert spark_rows(jobs.major_places(spark, sf001)) == major
 
 
-def test_geo_profile_and_occupied_cells(spark, sf001, brute):
-    _, cur = brute
-    located = [r for r in cur if r[1] == "places" and r[6] is not None]
-    prof = {r.line_id: r for r in jobs.geo_profile(spark, sf001).collect()}
-    assert set(prof) == {r[0] for r in located}
-    lat = np.array([r[7] for r in located])
-    lon = np.array([r[6] for r in located])
-    cells = H.latlng_to_cell(lat, lon, 5)
-    origin = (41.893382, 12.482917)
-    for r, cell in zip(located, cells):
-        p = prof[r[0]]
-        assert p.h3_cell == cell and p.dimension == 0 and p.srid == 4326 and len(p.geohash) == 20
-        a = (math.sin(math.radians(r[7] - origin[0]) / 2) ** 2 + math.cos(math.radians(origin[0]))
-             * math.cos(math.radians(r[7])) * math.sin(math.radians(r[6] - origin[1]) / 2) ** 2)
-        assert p.km_from_origin == pytest.approx(2 * math.asin(math.sqrt(a)) * 6371.01, rel=1e-12)
-    occupied = {r.h3_cell for r in jobs.occupied_cells(spark, sf001).collect()}
-    assert occupied == set(int(c) for c in cells)
-
-
 def _km(a, b):
     p1, p2 = math.radians(a[1]), math.radians(b[1])
     h = (math.sin((p2 - p1) / 2) ** 2
