@@ -16,7 +16,9 @@ from pyspark.sql.types import StructType
 
 def file_stream(spark: SparkSession, path: str, schema: StructType, *, fmt: str = "parquet",
                 glob: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
-    """A streaming DataFrame over the files arriving under ``path``."""
+    """A streaming DataFrame over the files arriving under ``path``, or over the one file it names."""
+    # As a pattern of one match, the path may be a file; a plain path must be a folder.
+    path = f"{path[:-1]}[{path[-1]}]"
     reader = spark.readStream.format(fmt).schema(schema)
     if glob:
         reader = reader.option("pathGlobFilter", glob)
