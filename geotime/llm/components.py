@@ -11,17 +11,20 @@ from geotime.llm.common import written
 def connected_components(edges: DataFrame) -> DataFrame:
     """(node, component) for every node of ``edges`` (a, b: long); a component is its smallest node.
 
-    In each round every node joins the neighbour of the smallest hash, itself
-    included, and each joined set becomes one node. That leaves a fixed share of
-    the nodes on average, so the number of rounds grows with the logarithm of the
-    largest component. All tables stay distributed and are written between rounds.
+    In each round every node joins one neighbour, itself included, and each joined
+    set becomes one node. Odd rounds choose the smallest neighbour, which collapses
+    stars around their smallest node at once; even rounds choose the smallest hash,
+    which leaves a fixed share of the nodes on average, so the number of rounds
+    grows with the logarithm of the largest component. All tables stay distributed
+    and are written between rounds.
     """
     left, maps, seed = written(edges.where("a <> b").distinct(), "edges"), [], 0
     while not left.isEmpty():
         seed += 1
 
         def ranked(node: str, seed: int = seed):
-            return F.struct(F.xxhash64(F.col(node), F.lit(seed)).alias("h"), F.col(node).alias("n"))
+            order = F.col(node) if seed % 2 else F.xxhash64(F.col(node), F.lit(seed))
+            return F.struct(order.alias("h"), F.col(node).alias("n"))
 
         both = left.select("a", "b").union(left.select("b", "a"))
         joined = written(both.groupBy("a").agg(F.min(ranked("b")).alias("_other"))
