@@ -42,50 +42,40 @@ _DOCUMENTS = "doc_id long, start long, n_tokens long, ids_crc32 long"
 
 
 def _pack_bits(values: np.ndarray, width: int) -> bytes:
-    """``values`` (a multiple of 64) at ``width`` bits each."""
-    lanes = values.reshape(-1, 64).astype(np.uint64)
-    words = np.zeros((len(lanes), width), np.uint64)
-    for lane in range(64 if width else 0):
-        word, shift = divmod(lane * width, 64)
-        words[:, word] |= lanes[:, lane] << np.uint64(shift)
-        if shift + width > 64:
-            words[:, word + 1] |= lanes[:, lane] >> np.uint64(64 - shift)
-    return words.astype("<u8").tobytes()
+    """The low ``width`` bits of each of ``values``, one after the other."""
+    if not width:
+        return b""
+    octets = values.astype("<u4").view(np.uint8).reshape(-1, 4)
+    return np.packbits(np.unpackbits(octets, axis=1, count=width, bitorder="little"), bitorder="little").tobytes()
 
 
 def _unpack_bits(data: bytes, count: int, width: int) -> np.ndarray:
-    if not width:
-        return np.zeros(count, np.uint64)
-    words = np.frombuffer(data, "<u8").reshape(-1, width)
-    lanes = np.empty((len(words), 64), np.uint64)
-    for lane in range(64):
-        word, shift = divmod(lane * width, 64)
-        value = words[:, word] >> np.uint64(shift)
-        if shift + width > 64:
-            value = value | words[:, word + 1] << np.uint64(64 - shift)
-        lanes[:, lane] = value & np.uint64((1 << width) - 1)
-    return lanes.reshape(-1)[:count]
+    values = np.zeros((count, 4), np.uint8)
+    if width:
+        bits = np.unpackbits(np.frombuffer(data, np.uint8), count=count * width, bitorder="little")
+        octets = np.packbits(bits.reshape(count, width), axis=1, bitorder="little")
+        values[:, :octets.shape[1]] = octets
+    return values.view("<u4").reshape(-1)
 
 
 def encode_block(ids: np.ndarray) -> bytes:
     """One block: count, minimum, width, number of exceptions; packed values; exceptions."""
-    low = int(ids.min())
-    values = ids.astype(np.uint64) - np.uint64(low)
+    low = ids.min()
+    values = ids - low
     width = int(np.partition(values, k := (len(values) - 1) * PERCENTILE // 100)[k]).bit_length()
-    wide = np.flatnonzero(values >> np.uint64(width))
-    padded = np.zeros(-(-len(values) // 64) * 64, np.uint64)
-    padded[:len(values)] = values & np.uint64((1 << width) - 1)
+    high = values.astype(np.uint64) >> np.uint64(width)
+    wide = np.flatnonzero(high)
     head = np.array([len(ids), low, width, len(wide)], "<u4").tobytes()
-    return head + _pack_bits(padded, width) + wide.astype("<u2").tobytes() + (values[wide] >> np.uint64(width)).astype("<u4").tobytes()
+    return head + _pack_bits(values, width) + wide.astype("<u2").tobytes() + high[wide].astype("<u4").tobytes()
 
 
 def decode_block(data: bytes) -> np.ndarray:
     count, low, width, wide = (int(n) for n in np.frombuffer(data, "<u4", 4))
-    packed = -(-count // 64) * width * 8
-    values = _unpack_bits(data[16:16 + packed], count, width)
-    place = np.frombuffer(data, "<u2", wide, 16 + packed)
-    values[place] |= np.frombuffer(data, "<u4", wide, 16 + packed + 2 * wide).astype(np.uint64) << np.uint64(width)
-    return (values + np.uint64(low)).astype("<u4")
+    end = 16 + (count * width + 7) // 8
+    values = _unpack_bits(data[16:end], count, width)
+    place = np.frombuffer(data, "<u2", wide, end)
+    values[place] |= np.frombuffer(data, "<u4", wide, end + 2 * wide) << np.uint32(width)
+    return values + np.uint32(low)
 
 
 class TokenFileWriter:

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import re
 from array import array
+from collections.abc import Callable
 from functools import cache
 
 import numpy as np
@@ -39,6 +40,20 @@ _PLAIN_WORD = re.compile(f" ?[{_LETTERS}]+")
 _LONG_PIECE = 60
 
 
+class _Pieces(dict):
+    """Ids of each piece, found by ``encode`` when first asked for and kept while there is room."""
+
+    def __init__(self, encode: Callable[[str], bytes]):
+        super().__init__()
+        self.encode = encode
+
+    def __missing__(self, piece: str) -> bytes:
+        ids = self.encode(piece)
+        if len(self) < CACHED_PIECES and len(piece) <= _LONG_PIECE:
+            self[piece] = ids
+        return ids
+
+
 class TextEncoder:
     """Encodes texts with the tokenizer file at ``path``.
 
@@ -48,7 +63,7 @@ class TextEncoder:
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
-        self.pieces: dict[str, bytes] = {}
+        self.pieces = _Pieces(self._encode_piece)
         # How the tokenizer writes each letter, and a space before a word, for its model.
         self.model, self.spelling = self.tokenizer.model, {ord(c): self._spelt(c) for c in _LETTERS}
         self.spelling[ord(" ")] = self._spelt(" a").removesuffix(self._spelt("a"))
@@ -57,34 +72,23 @@ class TextEncoder:
         normal = self.tokenizer.normalizer.normalize_str(text) if self.tokenizer.normalizer else text
         return "".join(part for part, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(normal))
 
-    def _encode_pieces(self, pieces: list[str]) -> dict[str, bytes]:
-        """Ids of each piece. A plain word goes straight to the model, the others through all steps."""
-        found, other = {}, []
-        for piece in pieces:
-            if _PLAIN_WORD.fullmatch(piece):
-                found[piece] = array("I", [t.id for t in self.model.tokenize(piece.translate(self.spelling))]).tobytes()
-            else:
-                other.append(piece)
-        return found | dict(zip(other, self._encode_each(other), strict=True)) if other else found
+    def _encode_piece(self, piece: str) -> bytes:
+        """A plain word goes straight to the model, any other piece through all steps."""
+        if _PLAIN_WORD.fullmatch(piece):
+            return array("I", [t.id for t in self.model.tokenize(piece.translate(self.spelling))]).tobytes()
+        return self._encode_whole(piece)
 
-    def _encode_each(self, texts: list[str]) -> list[bytes]:
-        return [np.array(e.ids, "<u4").tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+    def _encode_whole(self, text: str) -> bytes:
+        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4").tobytes()
 
     def encode(self, text: str | None) -> np.ndarray:
         """The text's ids as little-endian 32-bit integers; none for a null text."""
         if not text:
             return np.empty(0, "<u4")
         if _UNUSUAL_SPACE.search(text):
-            return np.frombuffer(self._encode_each([text])[0], "<u4")
+            return np.frombuffer(self._encode_whole(text), "<u4")
         parts = (_COARSE if _JOINING.search(text) else _FINE).findall(text)
-        known = self.pieces
-        missing = list(set(parts).difference(known))
-        if missing:
-            fresh = self._encode_pieces(missing)
-            if len(known) < CACHED_PIECES:
-                known.update((k, v) for k, v in fresh.items() if len(k) <= _LONG_PIECE)
-            return np.frombuffer(b"".join([fresh[p] if p in fresh else known[p] for p in parts]), "<u4")
-        return np.frombuffer(b"".join([known[p] for p in parts]), "<u4")
+        return np.frombuffer(b"".join(map(self.pieces.__getitem__, parts)), "<u4")
 
 
 @cache
