@@ -48,15 +48,15 @@ def label_raw_lines(spark: SparkSession, root: str) -> DataFrame:
 
 
 def layer_counts(spark: SparkSession, root: str) -> DataFrame:
-    return feat.layer_counts(curated(spark, root))
+    return feat.layer_counts(feat.typed_features(_lines(spark, root)))
 
 
 def type_distribution(spark: SparkSession, root: str) -> DataFrame:
-    return feat.type_distribution(curated(spark, root))
+    return feat.type_distribution(feat.typed_features(_lines(spark, root)))
 
 
 def top_types(spark: SparkSession, root: str) -> DataFrame:
-    return feat.top_types(feat.type_distribution(curated(spark, root)))
+    return feat.top_types(feat.type_distribution(feat.typed_features(_lines(spark, root))))
 
 
 def layer_extent(spark: SparkSession, root: str) -> DataFrame:

@@ -22,20 +22,24 @@ MAJOR_PLACE_TYPES = ("city", "island", "country", "airport")
 CITY_TYPES = ("city", "town")
 
 
-def curate_features(lines: DataFrame, layers: Iterable[str] = MAP_LAYERS) -> DataFrame:
-    """Typed feature rows from staged lines that hold one JSON object.
-
-    Keeps the ``geometry`` struct and ``file_path``/``line_number`` beside the
-    curated columns; select :data:`CURATED_COLUMNS` for the published shape.
-    """
+def typed_features(lines: DataFrame, layers: Iterable[str] = MAP_LAYERS) -> DataFrame:
+    """Staged lines that hold one JSON object, with id, name and type; the geometry stays unread in ``v``."""
     raw = label_raw_lines(lines, only=layers, keep_variant=True).filter("is_object")
-    typed = raw.select(
+    return raw.select(
         "line_id", "layer", "file_path", "line_number", "v",
         id_property(F.col("v")).alias("osm_id"),
         string_property(F.col("v"), "name").alias("name"),
         string_property(F.col("v"), "type").alias("type"),
     )
-    return with_geometry(typed, "v").drop("v")
+
+
+def curate_features(lines: DataFrame, layers: Iterable[str] = MAP_LAYERS) -> DataFrame:
+    """Typed feature rows with their checked geometry.
+
+    Keeps the ``geometry`` struct and ``file_path``/``line_number`` beside the
+    curated columns; select :data:`CURATED_COLUMNS` for the published shape.
+    """
+    return with_geometry(typed_features(lines, layers), "v").drop("v")
 
 
 def feature_locations(features: DataFrame, layer: str, include: Iterable[str],

@@ -11,9 +11,8 @@ the antimeridian need no special case.
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from geotime.functions.spherical import ST_RADIUS_M, distance_columns, st_distance_m
@@ -23,6 +22,9 @@ from geotime.session import shared_dir
 MIN_CUBE_M = 1.0
 HALF_GLOBE_M = math.pi * ST_RADIUS_M
 
+#: Side in degrees of the squares that far probes search.
+FAR_SQUARE = 2.0
+
 
 def _offsets():
     """The 27 cube offsets (-1..1 on each axis) as an array column."""
@@ -85,75 +87,79 @@ def nearest_to_point(targets: DataFrame, lon: float, lat: float, top_n: int = 5)
     return top.withColumn("rank", F.row_number().over(w).cast("int"))
 
 
+def _square(side: float) -> Column:
+    """Number of the longitude-latitude square of ``side`` degrees that holds a target."""
+    return (F.floor((F.col("longitude") + 180) / side) * 100_000 + F.floor((F.col("latitude") + 90) / side)).cast("long")
+
+
 def first_search_radius(targets: DataFrame, k: int, per_disc: int = 4) -> float:
-    """A radius whose disc holds about ``per_disc * k`` targets at the targets' mean density.
+    """A radius whose disc holds about ``per_disc * k`` targets at their mean density where they occur.
 
-    Density is the target count over the spherical box that holds them, so
-    the candidates per probe stay near constant however large the data grows.
-    One aggregate row reaches the driver.
+    Density is taken over the quarter-degree squares that hold a target, so a
+    remote target adds one square and not the space between. One aggregate row
+    reaches the driver.
     """
-    box = targets.agg(F.count(F.lit(1)).alias("n"),
-                      F.min("latitude").alias("s"), F.max("latitude").alias("n_"),
-                      F.min("longitude").alias("w"), F.max("longitude").alias("e")).first()
-    if not box or not box["n"]:
+    side_m = math.radians(0.25) * ST_RADIUS_M
+    squares = targets.groupBy(_square(0.25).alias("_square")).agg(
+        F.count(F.lit(1)).alias("n"), (F.cos(F.radians(F.min("latitude"))) * side_m ** 2).alias("area"))
+    total = squares.agg(F.sum("n").alias("n"), F.sum("area").alias("area")).first()
+    if not total["n"]:
         return HALF_GLOBE_M
-    span_lon = max(math.radians(box["e"] - box["w"]), 1e-6)
-    band = max(math.sin(math.radians(box["n_"])) - math.sin(math.radians(box["s"])), 1e-6)
-    area = ST_RADIUS_M ** 2 * span_lon * band
-    radius = math.sqrt(per_disc * k * area / (math.pi * box["n"]))
-    return min(max(radius, 1000.0), HALF_GLOBE_M)
+    return min(max(math.sqrt(per_disc * k * total["area"] / (math.pi * total["n"])), 1000.0), HALF_GLOBE_M)
 
 
-def nearest_join(probes: DataFrame, targets: DataFrame, k: int = 5, *,
-                 probe_key: str = "request_id", radii_m: Sequence[float] | None = None,
-                 growth: float = 16.0, checkpoint: bool = True) -> DataFrame:
+def _candidates_by_square(probes: DataFrame, targets: DataFrame, k: int) -> DataFrame:
+    """Pairs that hold the ``k`` nearest targets of each probe, however far away they are.
+
+    Targets are counted per square of ``FAR_SQUARE`` degrees: 16,471 squares at
+    most, whatever the number of targets. The nearest squares with ``k`` targets
+    bound a probe's distance to its k-th target, and only the squares within that
+    bound are joined.
+    """
+    squares = targets.groupBy(_square(FAR_SQUARE).alias("square")).agg(F.count(F.lit(1)).alias("n"))
+    middle = [(part + 0.5) * FAR_SQUARE - shift for part, shift in (
+        (F.floor(F.col("square") / 100_000), 180), (F.col("square") % 100_000, 90))]
+    counted = squares.agg(F.collect_list(F.struct("square", "n", middle[0].alias("lon"), middle[1].alias("lat"))))
+    by_distance = F.array_sort(F.transform("_counted", lambda c: F.struct(
+        st_distance_m(lon1=F.col("p_lon"), lat1=F.col("p_lat"), lon2=c["lon"], lat2=c["lat"]).alias("far"),
+        c["square"].alias("square"), c["n"].alias("n"))))
+    ranked = probes.withColumn("_counted", counted.scalar()).withColumn("_squares", by_distance).drop("_counted")
+    enough = F.aggregate("_squares", F.struct(F.lit(0).cast("long").alias("n"), F.lit(0.0).alias("far")), lambda found, c: F.when(
+        found["n"] >= k, found).otherwise(F.struct((found["n"] + c["n"]).alias("n"), c["far"].alias("far"))))
+    # No target is farther from the middle of its square than one side; two metres cover rounded distances.
+    slack = 2 * math.radians(FAR_SQUARE) * ST_RADIUS_M + 2
+    near = (ranked.withColumn("_bound", enough["far"] + slack)
+            .withColumn("_near", F.explode(F.filter("_squares", lambda c: c["far"] <= F.col("_bound"))))
+            .withColumn("_square", F.col("_near.square")).drop("_squares", "_bound", "_near"))
+    return near.join(targets.withColumn("_square", _square(FAR_SQUARE)), "_square").drop("_square")
+
+
+def nearest_join(probes: DataFrame, targets: DataFrame, k: int = 5, *, probe_key: str = "request_id") -> DataFrame:
     """The ``k`` nearest targets of every probe, with both distance measures.
 
-    Each round joins the unfinished probes to targets within a radius: by
-    default first one holding about four times ``k`` targets at their mean
-    density, then ``growth`` times larger each round. A probe
-    is finished once its k-th candidate is more than 1 m inside the radius (the
-    metre covers the rounded sort key) or the radius spans the globe. The rest
-    retry with the next radius. Each round's ranked candidates and the unfinished
-    probes are checkpointed, so each round is computed once and its plan stays short.
+    First, probes are joined to the targets within a radius that holds about four
+    times ``k`` of them at their mean density. A probe is finished if its k-th
+    candidate is more than 1 m inside the radius (the metre covers the rounded
+    sort key). The others take their candidates from the nearest coarse squares
+    that hold enough targets. No step compares a probe with all targets.
 
     ``probes`` have ``probe_key, p_lon, p_lat``; ``targets`` have ``line_id,
     osm_id, name, longitude, latitude``. Ties follow :func:`nearest_to_point`.
     """
-    if checkpoint:
-        shared_dir(probes.sparkSession)
+    shared_dir(probes.sparkSession)
     order = [F.col("st_distance_km").asc(), F.col("osm_id").asc_nulls_last(), F.col("line_id").asc()]
-    pending = probes.filter(F.col("p_lon").isNotNull() & F.col("p_lat").isNotNull())
-    if checkpoint:
-        # Every round reads both sides again: materialise them once.
-        targets = targets.checkpoint()
-        pending = pending.checkpoint()
-    if radii_m is None:
-        radius, radii_m = first_search_radius(targets, k), []
-        while radius < HALF_GLOBE_M:
-            radii_m.append(radius)
-            radius *= growth
-    results = []
-    schedule = [*radii_m, HALF_GLOBE_M + 1.0]
-    for i, radius in enumerate(schedule):
-        last = i == len(schedule) - 1
-        cand = within_distance_pairs(pending, targets, radius, left_lon="p_lon", left_lat="p_lat")
-        scored = cand.withColumns(distance_columns(lon1="p_lon", lat1="p_lat", lon2="longitude", lat2="latitude"))
-        ranked = top_k_per_group(scored, [probe_key], order, k, split_on="line_id")
-        if last:
-            results.append(ranked)
-            break
-        if checkpoint:
-            ranked = ranked.checkpoint()
-        kth = ranked.groupBy(probe_key).agg(F.count(F.lit(1)).alias("_n"), F.max("distance_m").alias("_far"))
-        done_keys = kth.filter((F.col("_n") >= k) & (F.col("_far") <= radius - 1.0)).select(probe_key)
-        results.append(ranked.join(done_keys, probe_key, "left_semi"))
-        pending = pending.join(done_keys, probe_key, "left_anti")
-        if checkpoint:
-            pending = pending.checkpoint()
-        if pending.isEmpty():
-            break
-    out = results[0]
-    for r in results[1:]:
-        out = out.unionByName(r)
+    # Both steps read both sides: compute them once.
+    targets = targets.filter(F.col("longitude").isNotNull() & F.col("latitude").isNotNull()).checkpoint()
+    probes = probes.filter(F.col("p_lon").isNotNull() & F.col("p_lat").isNotNull()).checkpoint()
+
+    def ranked(pairs: DataFrame) -> DataFrame:
+        scored = pairs.withColumns(distance_columns(lon1="p_lon", lat1="p_lat", lon2="longitude", lat2="latitude"))
+        return top_k_per_group(scored, [probe_key], order, k, split_on="line_id")
+
+    radius = first_search_radius(targets, k)
+    close = ranked(within_distance_pairs(probes, targets, radius, left_lon="p_lon", left_lat="p_lat")).checkpoint()
+    done = (close.groupBy(probe_key).agg(F.count(F.lit(1)).alias("_n"), F.max("distance_m").alias("_far"))
+            .filter((F.col("_n") >= k) & (F.col("_far") <= radius - 1.0)).select(probe_key))
+    far = ranked(_candidates_by_square(probes.join(done, probe_key, "left_anti"), targets, k))
+    out = close.drop("distance_m").join(done, probe_key, "left_semi").unionByName(far)
     return out.withColumn("rank", F.col("rank").cast("int"))

@@ -71,12 +71,32 @@ def test_nearest_per_request_equals_brute_force(spark, sf001):
         assert sorted(got[q.request_id]) == want, q.request_id
 
 
-def test_nearest_join_handles_far_probes(spark):
-    probes = spark.createDataFrame([(1, 0.0, -89.0), (2, 179.9, 10.0)], "request_id bigint, p_lon double, p_lat double")
-    targets = spark.createDataFrame([(i, str(i), None, 10.0 + i, 45.0) for i in range(7)],
-                                    "line_id bigint, osm_id string, name string, longitude double, latitude double")
-    out = nearest_join(probes, targets, 5).collect()
-    assert sorted((r.request_id, r.rank) for r in out) == [(p, k) for p in (1, 2) for k in range(1, 6)]
+def test_nearest_join_from_far_and_crowded_places(spark):
+    """Far probes, a crowded town, one remote target, both sides of the antimeridian and the poles."""
+    places = [(10.0 + i % 20 / 500, 45.0 + i // 20 / 500) for i in range(200)]
+    places += [(-179.9, 10.0), (179.5, 11.0), (180.0, 90.0), (-70.0, -55.0)]
+    targets = [(i, str(i), None, lon, lat) for i, (lon, lat) in enumerate(places)]
+    probes = [(1, 0.0, -89.0), (2, 179.9, 10.0), (3, 10.01, 45.01), (4, 0.0, 90.0), (5, -180.0, 0.0), (6, -170.0, -45.0)]
+    out = nearest_join(spark.createDataFrame(probes, "request_id bigint, p_lon double, p_lat double"),
+                       spark.createDataFrame(targets, "line_id bigint, osm_id string, name string, longitude double, latitude double"), 5)
+    got = {(r.request_id, r.rank): r.line_id for r in out.collect()}
+    want = {(p, rank): t[3] for p, lon, lat in probes for rank, t in enumerate(sorted(
+        (round(_dist_m(lon, lat, x, y) / 1000, 3), o, n, i) for i, o, n, x, y in
+        ((i, o, n or "", x, y) for i, o, n, x, y in targets))[:5], 1)}
+    assert got == want
+
+
+def test_nearest_join_with_few_or_no_targets(spark):
+    probes = spark.createDataFrame([(1, 0.0, 0.0), (2, None, 5.0)], "request_id bigint, p_lon double, p_lat double")
+    schema = "line_id bigint, osm_id string, name string, longitude double, latitude double"
+    two = spark.createDataFrame([(1, "a", None, 90.0, 0.0), (2, "b", None, -80.0, 0.0), (3, "c", None, None, 0.0)], schema)
+    assert [(r.rank, r.line_id) for r in nearest_join(probes, two, 5).orderBy("rank").collect()] == [(1, 2), (2, 1)]
+    assert nearest_join(probes, two.limit(0), 5).count() == 0
+
+
+def test_counts_leave_the_geometry_unread(spark, sf0001):
+    for job in (jobs.layer_counts, jobs.type_distribution, jobs.top_types):
+        assert "coordinates" not in job(spark, sf0001)._jdf.queryExecution().toString()
 
 
 def _like_contains(name: str, term: str) -> bool:
