@@ -12,6 +12,7 @@ import re
 from array import array
 from collections.abc import Callable
 from functools import cache
+from unicodedata import normalize
 
 import numpy as np
 from tokenizers import Tokenizer
@@ -23,8 +24,11 @@ CACHED_PIECES = 600_000
 #: White space that tokenizers and Python classify differently; such texts are encoded whole.
 _UNUSUAL_SPACE = re.compile(r"[\x1c-\x1f\x85\xa0\u1680\u180e\u2000-\u200b\u2028\u2029\u202f\u205f\u3000\ufeff]")
 
-#: Signs that may join the marks or letters next to them: apostrophes and marks beyond ASCII.
-_JOINING = re.compile(r"'|[^\x00-\x7f\w]")
+#: Letters that turn into a letter and a mark when a tokenizer normalises them, such as a dotted capital I.
+_MARKED = "".join(c for c in map(chr, range(0x80, 0x30000)) if c.isalnum() and not normalize("NFC", c.lower()).isalnum())
+
+#: Signs that may join the marks or letters next to them: apostrophes, marks beyond ASCII and marked letters.
+_JOINING = re.compile(rf"'|[^\x00-\x7f\w]|[{_MARKED}]")
 
 #: A word with the space before it, or a run of white space short of the space that belongs to the next word.
 _COARSE = re.compile(r" ?\S+|\s+(?!\S)|\s+")

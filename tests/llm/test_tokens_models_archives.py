@@ -9,6 +9,7 @@ import zlib
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from pyspark.sql import functions as F
 
 from geotime.llm import language_id, packing, personal_data, quality_rules, token_files, warc
@@ -28,6 +29,15 @@ def _ids(name: str, text: str | None) -> list[int]:
     return encoder.tokenizer.encode(text or "", add_special_tokens=False).ids
 
 
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_piecewise_ids_equal_those_of_whole_texts(name):
+    encoder, choose = TextEncoder(tokenizer_file(name)), random.Random(3)
+    signs = ["a", "B", "é", "\u0130", "\u03a3", "\u0301", " ", "  ", "\n", "\t", "'s", "\u2019", "12", ".", "!?", "<|endoftext|>"]
+    for _ in range(3_000):
+        text = "".join(choose.choices(signs, k=choose.randint(1, 12)))
+        assert encoder.encode(text).tolist() == encoder.tokenizer.encode(text, add_special_tokens=False).ids, text
+
+
 def test_blocks_round_trip():
     rng = np.random.default_rng(1)
     for ids in (np.array([7]), rng.integers(0, 50_000, 1024), np.full(100, 9), np.append(rng.integers(0, 30, 900), 2**32 - 1)):
