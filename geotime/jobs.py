@@ -19,7 +19,7 @@ from geotime.operators import areas, guides, routes, search
 from geotime.functions.geohash import geohash
 from geotime.functions.spherical import st_distance_km
 from geotime.operators import proximity as prox
-from geotime.plans import ingest, routing
+from geotime.plans import export, ingest, routing
 from geotime.session import new_work_dir, read_table
 from geotime.sources import ticks
 from geotime.streaming import feature_ingest, payment_ledger, tick_enrichment
@@ -153,6 +153,16 @@ def payment_prior_rate_latest(spark: SparkSession, root: str) -> DataFrame:
                                              read_table(spark, root, "fx_rates"))
 
 
+def execution_cost_report(spark: SparkSession, root: str) -> DataFrame:
+    """How far trade prices lay from the quotes in force, per ticker and day."""
+    return markets.execution_cost(read_table(spark, root, "trades"), read_table(spark, root, "quotes"))
+
+
+def daily_sales_usd(spark: SparkSession, root: str) -> DataFrame:
+    """Revenue per day in yen and dollars, each sale counted once."""
+    return markets.daily_sales(read_table(spark, root, "payments"), read_table(spark, root, "fx_rates"))
+
+
 # Proximity jobs ----------------------------------------------------------------
 
 MILAN = (9.19, 45.4642)
@@ -213,10 +223,15 @@ def places_without_station_nearby(spark: SparkSession, root: str, radius_m: floa
 # Search, routing and guide jobs -------------------------------------------------
 
 
-def search_places_by_name(spark: SparkSession, root: str, limit: int = 10) -> DataFrame:
+def search_places_by_name(spark: SparkSession, root: str, limit: int = 10, literal: bool = False) -> DataFrame:
     requests = read_table(spark, root, "map_requests").filter(F.col("page") == "search").select("request_id", "term")
     places = curated(spark, root).filter(F.col("layer") == "places").select(*feat.LOCATION_COLUMNS)
-    return search.search_by_name(requests, places, limit)
+    return search.search_by_name(requests, places, limit, literal)
+
+
+def search_places_literal(spark: SparkSession, root: str, limit: int = 10) -> DataFrame:
+    """Name search in which percent sign, underscore and backslash match only themselves."""
+    return search_places_by_name(spark, root, limit, literal=True)
 
 
 def _picks(spark: SparkSession, root: str) -> DataFrame:
@@ -268,6 +283,11 @@ def ingest_map_features(spark: SparkSession, root: str) -> DataFrame:
     return ingest.ingest_map_features(_lines(spark, root), new_work_dir(spark, "map-load"))
 
 
+def export_geojson_pages(spark: SparkSession, root: str, page_size: int = 4096) -> DataFrame:
+    """All map layers as GeoJSON FeatureCollections of bounded size, one file each."""
+    return export.export_geojson_pages(curated(spark, root), new_work_dir(spark, "geojson"), page_size)
+
+
 def load_ticks(spark: SparkSession, root: str) -> DataFrame:
     return ticks.load_ticks(read_table(spark, root, "trades"), read_table(spark, root, "quotes"),
                             new_work_dir(spark, "ticks"))

@@ -6,13 +6,16 @@ with Spark's higher-order array functions, points use plain fields.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from geotime.functions.geojson import geojson_text
 from geotime.functions.geohash import geohash
 from geotime.functions.spherical import distance_columns
 
+#: Line ids whose features one task numbers.
+NUMBERED_LINES = 65_536
+
 _UV = ("named_struct('x', cos(radians({v}.lat)) * cos(radians({v}.lon)),"
        " 'y', cos(radians({v}.lat)) * sin(radians({v}.lon)), 'z', sin(radians({v}.lat)))")
 
@@ -87,6 +90,12 @@ def export_geojson(features: DataFrame) -> DataFrame:
                            geojson_text(F.col("geometry")).alias("geojson"))
 
 
+def _feature_text(geojson: Column) -> Column:
+    """One GeoJSON Feature with its id, name and type."""
+    props = F.to_json(F.struct("osm_id", "name", "type"), {"ignoreNullFields": "false"})
+    return F.concat(F.lit('{"type":"Feature","geometry":'), geojson, F.lit(',"properties":'), props, F.lit("}"))
+
+
 def feature_collections(exported: DataFrame, by: str = "type", chunk_rows: int = 4096) -> DataFrame:
     """One GeoJSON FeatureCollection per value of ``by`` (NULL its own group).
 
@@ -94,11 +103,8 @@ def feature_collections(exported: DataFrame, by: str = "type", chunk_rows: int =
     per ``(by, line_id chunk)`` in parallel, then the ordered chunk texts are
     joined per group, so no single task sorts a whole large group.
     """
-    props = F.to_json(F.struct("osm_id", "name", "type"), {"ignoreNullFields": "false"})
-    feature = F.concat(F.lit('{"type":"Feature","geometry":'), F.col("geojson"),
-                       F.lit(',"properties":'), props, F.lit("}"))
     rows = exported.filter(F.col("geojson").isNotNull()).select(
-        F.col(by).alias("_g"), "line_id", feature.alias("_f"),
+        F.col(by).alias("_g"), "line_id", _feature_text(F.col("geojson")).alias("_f"),
         F.floor(F.col("line_id") / chunk_rows).alias("_chunk"))
     chunks = rows.groupBy("_g", "_chunk").agg(
         F.array_sort(F.collect_list(F.struct("line_id", "_f"))).alias("_fs"),
@@ -114,6 +120,33 @@ def feature_collections(exported: DataFrame, by: str = "type", chunk_rows: int =
                           collection.alias("collection"))
 
 
+def feature_texts(features: DataFrame) -> DataFrame:
+    """layer, type, line_id and GeoJSON Feature text of every feature with a valid geometry."""
+    return features.where("geometry is not null").select(
+        "layer", "type", "line_id", _feature_text(geojson_text(F.col("geometry"))).alias("feature"))
+
+
+def collection_pages(texts: DataFrame, page_size: int = 4096) -> DataFrame:
+    """FeatureCollections of at most ``page_size`` features per layer and type, in order of line_id.
+
+    Features are numbered in blocks of line ids; the number of features in earlier
+    blocks is added to the number within the block. So no task sorts a whole type.
+    """
+    rows = texts.withColumns({"_group": F.to_json(F.struct("layer", "type")),
+                              "_block": F.floor(F.col("line_id") / NUMBERED_LINES)})
+    earlier = Window.partitionBy("_group").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    sizes = rows.groupBy("_group", "_block").agg(F.count(F.lit(1)).alias("_n"))
+    before = sizes.select("_group", "_block", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
+    within = F.row_number().over(Window.partitionBy("_group", "_block").orderBy("line_id"))
+    paged = rows.join(before, ["_group", "_block"]).withColumn("page", F.floor((F.col("_before") + within - 1) / page_size) + 1)
+    ordered = F.array_sort(F.collect_list(F.struct("line_id", "feature")))
+    pages = paged.groupBy("layer", "type", "page").agg(
+        F.count(F.lit(1)).alias("feature_count"), F.min("line_id").alias("first_line_id"), F.max("line_id").alias("last_line_id"),
+        ordered["feature"].alias("_features"))
+    return pages.select("layer", "type", "page", "feature_count", "first_line_id", "last_line_id", F.concat(
+        F.lit('{"type":"FeatureCollection","features":['), F.array_join("_features", ","), F.lit("]}")).alias("collection"))
+
+
 def compare_distances(df: DataFrame, origin_lon: float, origin_lat: float) -> DataFrame:
     """Add rounded distances from a fixed origin on both Earth spheres and their gap."""
     cols = distance_columns(lon1=F.lit(origin_lon), lat1=F.lit(origin_lat), lon2="longitude", lat2="latitude")

@@ -9,7 +9,8 @@ matches must contain that fragment, hence that n-gram. The equi-join on the
 key yields the candidates, and the exact pattern filters them. Terms are
 answered once per distinct lower-case text and joined back to the requests.
 The ten best matches of a term are found in two stages, so an empty term,
-which matches every name, never ranks all places in one task.
+which matches every name, never ranks all places in one task. Common n-grams, which
+most names hold, are dealt over ``SALTS`` join keys.
 """
 
 from __future__ import annotations
@@ -21,6 +22,9 @@ from geotime.operators.ranking import top_k_per_group
 
 MAX_GRAM = 3
 
+#: Join keys that the names of one n-gram are dealt over.
+SALTS = 16
+
 
 def _gram_at(lname, n: int):
     """One-argument lambda for ``transform``: the n-gram starting at position i."""
@@ -37,9 +41,9 @@ def _name_grams(lname):
     return F.array_distinct(F.flatten(F.array(*grams)))
 
 
-def _term_key(lterm):
+def _term_key(lterm, literal: bool):
     """The index key of a lower-case term: an n-gram of its longest literal fragment."""
-    frags = F.split(lterm, "[%_]")
+    frags = F.array(lterm) if literal else F.split(lterm, "[%_]")
     longest = F.aggregate(frags, F.lit(""), lambda acc, f: F.when(F.length(f) > F.length(acc), f).otherwise(acc))
     n = F.least(F.length(longest), F.lit(MAX_GRAM))
     return F.struct(n.alias("n"), F.substring(longest, 1, n).alias("gram"))
@@ -51,22 +55,24 @@ def _like_pattern(lterm, prefix: bool):
     return F.concat(F.lit("" if prefix else "%"), body, F.lit("%"))
 
 
-def search_by_name(requests: DataFrame, places: DataFrame, limit: int = 10) -> DataFrame:
+def search_by_name(requests: DataFrame, places: DataFrame, limit: int = 10, literal: bool = False) -> DataFrame:
     """Up to ``limit`` places per search request: exact, then prefix, then substring matches.
 
     ``requests``: ``request_id, term`` (NULL terms are skipped). ``places``:
     ``line_id, osm_id, name, type, longitude, latitude`` (NULL names skipped).
     Per request, ordered by ``match_priority``, then ``name`` in binary order,
-    then ``line_id``; ``rank`` is 1..limit.
+    then ``line_id``; ``rank`` is 1..limit. With ``literal``, ``%`` and ``_`` in a
+    term match only themselves.
     """
     req = requests.filter(F.col("term").isNotNull()).withColumn("lterm", F.lower("term"))
-    terms = req.select("lterm").distinct().withColumn("_key", _term_key(F.col("lterm")))
+    terms = req.select("lterm").distinct().withColumn("_key", _term_key(F.col("lterm"), literal)).withColumn(
+        "_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
     named = places.filter(F.col("name").isNotNull()).withColumn("lname", F.lower("name"))
-    index = named.select("line_id", F.explode(_name_grams(F.col("lname"))).alias("_key"))
+    index = named.select("line_id", F.pmod(F.xxhash64("line_id"), F.lit(SALTS)).cast("int").alias("_salt"), F.explode(_name_grams(F.col("lname"))).alias("_key"))
 
-    cand = terms.join(index, "_key", "inner").drop("_key")
+    cand = terms.join(index, ["_key", "_salt"], "inner").drop("_key", "_salt")
     cand = cand.join(named, "line_id", "inner")
-    has_wild = F.col("lterm").rlike("[%_]")
+    has_wild = F.lit(False) if literal else F.col("lterm").rlike("[%_]")
     contains = F.when(has_wild, F.like(F.col("lname"), _like_pattern(F.col("lterm"), prefix=False))).otherwise(
         F.instr(F.col("lname"), F.col("lterm")) > 0)
     starts = F.when(has_wild, F.like(F.col("lname"), _like_pattern(F.col("lterm"), prefix=True))).otherwise(
