@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from geotime.functions.geojson import DIMENSION, all_vertices, id_property, string_property, with_geometry
-from geotime.sources.staged import MAP_LAYERS, label_raw_lines
+from geotime.sources.staged import LAYER_SEGMENT, MAP_LAYERS, label_raw_lines
 
 CURATED_COLUMNS = ["line_id", "layer", "osm_id", "name", "type", "geo_kind",
                    "longitude", "latitude", "vertex_count"]
@@ -22,9 +22,9 @@ MAJOR_PLACE_TYPES = ("city", "island", "country", "airport")
 CITY_TYPES = ("city", "town")
 
 
-def typed_features(lines: DataFrame, layers: Iterable[str] = MAP_LAYERS) -> DataFrame:
+def typed_features(lines: DataFrame, layers: Iterable[str] = MAP_LAYERS, segment: int = LAYER_SEGMENT) -> DataFrame:
     """Staged lines that hold one JSON object, with id, name and type; the geometry stays unread in ``v``."""
-    raw = label_raw_lines(lines, only=layers, keep_variant=True).filter("is_object")
+    raw = label_raw_lines(lines, only=layers, segment=segment, keep_variant=True).filter("is_object")
     return raw.select(
         "line_id", "layer", "file_path", "line_number", "v",
         id_property(F.col("v")).alias("osm_id"),
@@ -33,13 +33,14 @@ def typed_features(lines: DataFrame, layers: Iterable[str] = MAP_LAYERS) -> Data
     )
 
 
-def curate_features(lines: DataFrame, layers: Iterable[str] = MAP_LAYERS) -> DataFrame:
+def curate_features(lines: DataFrame, layers: Iterable[str] = MAP_LAYERS, segment: int = LAYER_SEGMENT) -> DataFrame:
     """Typed feature rows with their checked geometry.
 
     Keeps the ``geometry`` struct and ``file_path``/``line_number`` beside the
     curated columns; select :data:`CURATED_COLUMNS` for the published shape.
+    ``segment`` is the part of the file path that names the layer, negative from its end.
     """
-    return with_geometry(typed_features(lines, layers), "v").drop("v")
+    return with_geometry(typed_features(lines, layers, segment), "v").drop("v")
 
 
 def feature_locations(features: DataFrame, layer: str, include: Iterable[str],

@@ -52,6 +52,37 @@ def normalize_pick_records(picks: DataFrame) -> DataFrame:
         coord("longitude").alias("longitude"), coord("latitude").alias("latitude"))
 
 
+#: Names that map layers give to each field of a clicked object; the first one present counts.
+CLICK_KEYS = {"osm_id": ("OSM_ID", "osm_id"), "name": ("NAME", "name"), "type": ("TYPE", "type"),
+              "longitude": ("LONGITUDE", "longitude", "lon"), "latitude": ("LATITUDE", "latitude", "lat")}
+
+
+def normalize_click_records(clicks: DataFrame) -> DataFrame:
+    """Clicked map objects (``pick_id``, JSON text ``record``) as uniform records of plain strings.
+
+    Missing and null values are ''. Coordinates that are numbers get six decimals;
+    those that are text stay as they are.
+    """
+    rows = clicks.withColumns({"_v": F.try_parse_json("record"), "_keys": F.json_object_keys("record")})
+
+    def value(field: str, key: str):
+        text = F.try_variant_get("_v", f"$.{key}", "string")
+        if field not in ("longitude", "latitude"):
+            return text
+        kind = F.schema_of_variant(F.try_variant_get("_v", f"$.{key}", "variant"))
+        number = F.format_string("%.6f", F.try_variant_get("_v", f"$.{key}", "double"))
+        return F.when(kind.rlike("^(BIGINT|DOUBLE|DECIMAL)"), number).otherwise(text)
+
+    def first_present(field: str):
+        keys = [(F.array_contains("_keys", key), value(field, key)) for key in CLICK_KEYS[field]]
+        found = F.when(*keys[0])
+        for present, text in keys[1:]:
+            found = found.when(present, text)
+        return F.coalesce(found, F.lit("")).alias(field)
+
+    return rows.select("pick_id", *map(first_present, CLICK_KEYS))
+
+
 def select_trip_stops(clean: DataFrame, cap: int | None = MAX_EXACT_STOPS) -> DataFrame:
     """First pick of each place per trip, in click order, at most ``cap`` (None: all).
 

@@ -15,8 +15,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from geotime.functions.geojson import id_property, parse_line, string_property, with_geometry
-from geotime.operators.features import CURATED_COLUMNS
-from geotime.sources.staged import MAP_LAYERS, is_ndjson, layer_of
+from geotime.operators.features import CURATED_COLUMNS, curate_features
+from geotime.sources.staged import MAP_LAYERS, is_ndjson, layer_of, read_ndjson_lines
 
 SUMMARY_COLUMNS = ["layer", "files", "lines", "raw_rows", "rejected_lines", "curated_rows", "null_geometry_rows"]
 
@@ -70,3 +70,15 @@ def load_summary(spark, target: str, lines: DataFrame, layers=MAP_LAYERS) -> Dat
         "layer", F.col("files").cast("bigint"), F.col("lines").cast("bigint"),
         F.col("raw_rows").cast("bigint"), (F.col("lines") - F.col("raw_rows")).cast("bigint").alias("rejected_lines"),
         F.col("curated_rows").cast("bigint"), F.col("null_geometry_rows").cast("bigint"))
+
+
+def load_ndjson_files(spark, folder: str, target: str, layers=MAP_LAYERS) -> DataFrame:
+    """Load the features of all ``*.ndjson`` files under ``folder`` into ``target``, one table folder per layer.
+
+    A file's layer is the name of the folder that holds it. Lines that are not one JSON
+    object give no row. A rerun replaces the tables.
+    """
+    columns = ["file_path", *[c for c in CURATED_COLUMNS if c != "line_id"]]
+    features = curate_features(read_ndjson_lines(spark, folder), layers, segment=-2).select(*columns)
+    features.write.mode("overwrite").partitionBy("layer").parquet(target)
+    return spark.read.schema(features.schema).parquet(target).select(*columns)
