@@ -36,7 +36,7 @@ def keep_uncontaminated(spark: SparkSession, docs: DataFrame, root: str) -> Data
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """The pieces of all documents with their place in the training sequences."""
+    """The token ids of all documents in pieces, with their place in the training sequences."""
     return packing.pack_documents(docs)
 
 

@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
+import zlib
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from geotime.llm import (
     decontamination,
@@ -50,8 +54,13 @@ def identify_languages(spark: SparkSession, root: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, root: str) -> DataFrame:
-    """All documents packed into training sequences."""
-    return packing.pack_documents(read_table(spark, root, "documents"))
+    """The place of every piece of all documents in the training sequences, with a checksum of its ids."""
+    @F.arrow_udf("long")
+    def checksum(ids: pa.Array) -> pa.Array:
+        return pa.array([zlib.crc32(part.values.to_numpy().astype("<u4").tobytes()) for part in ids], pa.int64())
+
+    packed = packing.pack_documents(read_table(spark, root, "documents"))
+    return packed.select("doc_id", "start", "length", checksum("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
 
 
 def write_token_ids(spark: SparkSession, root: str) -> DataFrame:

@@ -5,13 +5,13 @@ rest. Full pieces are sequences of their own. The rests are packed window by
 window: of the lengths that remain, a dynamic program over subset sums, held as
 the bits of one integer, picks the multiset that fills the window closest to
 its capacity; back-tracking gives how often it takes each length. The choice is
-repeated while the lengths last. Only lengths are shuffled, in groups of bounded
-size, each large enough to leave almost no padding.
+repeated while the lengths last. Windows are chosen from the lengths alone, in groups
+of bounded size, each large enough to leave almost no padding; the ids of the rests
+then join their places.
 """
 
 from __future__ import annotations
 
-import zlib
 from collections import defaultdict
 from collections.abc import Iterator
 
@@ -32,26 +32,44 @@ END_ID = 1
 #: Rests packed together by one task, on average.
 GROUP_ROWS = 20_000
 
-_PIECES = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long"
-_PACKED = _PIECES + ", sequence_id long, offset long"
+#: Ids held at a time before their pieces are sent on, unless one document has more.
+_CHUNK = 1 << 20
+
+#: Sequences of one full piece are numbered from here, all others below.
+_FULL = 1 << 62
+
+_PIECES = "doc_id long, start long, length long, ids array<int>, doc_tokens long"
+
+
+def _cut(doc_ids: list[int | None], ids: list[np.ndarray], capacity: int) -> pa.RecordBatch:
+    sizes = np.array([len(i) for i in ids])
+    starts = [np.arange(0, n, capacity) for n in sizes]
+    owner = np.repeat(np.arange(len(ids)), [len(s) for s in starts])
+    start = np.concatenate(starts)
+    length = np.minimum(capacity, sizes[owner] - start)
+    parts = pa.ListArray.from_arrays(np.append(0, np.cumsum(length)).astype(np.int32), np.concatenate(ids).astype(np.int32))
+    return pa.RecordBatch.from_arrays(
+        [pa.array(doc_ids, pa.int64()).take(pa.array(owner)), pa.array(start), pa.array(length), parts, pa.array(sizes[owner])],
+        names=["doc_id", "start", "length", "ids", "doc_tokens"])
 
 
 def pieces(docs: DataFrame, tokenizer: str | None = None, capacity: int = CAPACITY) -> DataFrame:
-    """Each document's ids cut at multiples of ``capacity``: doc_id, start, length, ids_crc32, doc_tokens."""
+    """Each document's ids cut at multiples of ``capacity``: doc_id, start, length, ids, doc_tokens."""
     path = tokenizer or tokenizer_file("word_bpe_49k.json")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = text_encoder(path)
         for batch in batches:
-            rows = []
+            doc_ids, held, size = [], [], 0
             for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"], strict=True):
-                ids = np.append(encoder.encode(text.as_py()), np.uint32(END_ID)).astype("<u4")
-                for start in range(0, len(ids), capacity):
-                    part = ids[start:start + capacity]
-                    rows.append((doc_id, start, len(part), zlib.crc32(part.tobytes()), len(ids)))
-            if rows:
-                yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*rows, strict=True)],
-                                                 names=["doc_id", "start", "length", "ids_crc32", "doc_tokens"])
+                doc_ids.append(doc_id)
+                held.append(np.append(encoder.encode(text.as_py()), np.uint32(END_ID)))
+                size += len(held[-1])
+                if size >= _CHUNK:
+                    yield _cut(doc_ids, held, capacity)
+                    doc_ids, held, size = [], [], 0
+            if held:
+                yield _cut(doc_ids, held, capacity)
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(cut, _PIECES)
 
@@ -113,21 +131,23 @@ def pack(parts: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     Pieces in a sequence follow one another from offset 0 without gaps and add up
     to ``capacity`` at most.
     """
-    parts = written(parts, "token-pieces")
-    groups = max(1, parts.where(F.col("length") < capacity).count() // GROUP_ROWS)
-    # Full pieces need no partner: each goes by itself, dealt over the groups as well.
-    dealt = parts.withColumn("_group", F.pmod(F.xxhash64("doc_id", "start", "ids_crc32", F.rand(7)), F.lit(groups)))
+    parts = written(parts.withColumn("_piece", F.monotonically_increasing_id()), "token-pieces")
+    rests = parts.where(F.col("length") < capacity)
+    groups = max(1, rests.count() // GROUP_ROWS)
+    dealt = rests.select("_piece", "length", F.pmod(F.xxhash64("_piece"), F.lit(groups)).alias("_group"))
 
     def place(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.sort_values(["doc_id", "start", "ids_crc32"], kind="stable").reset_index(drop=True)
+        rows = rows.sort_values("_piece")
         window, offset = minimum_slack(rows["length"].to_numpy(), capacity)
-        return rows.drop(columns="_group").assign(sequence_id=(int(key[0]) << 32) + window, offset=offset)
+        return pd.DataFrame({"_piece": rows["_piece"].to_numpy(), "sequence_id": (int(key[0]) << 32) + window, "offset": offset})
 
-    return dealt.groupBy("_group").applyInPandas(place, _PACKED)
+    placed = dealt.groupBy("_group").applyInPandas(place, "_piece long, sequence_id long, offset long")
+    full = parts.where(F.col("length") == capacity).select("*", (F.col("_piece") + _FULL).alias("sequence_id"), F.lit(0).cast("long").alias("offset"))
+    return rests.join(placed, "_piece").unionByName(full).drop("_piece")
 
 
 def pack_documents(docs: DataFrame, tokenizer: str | None = None) -> DataFrame:
-    """All documents packed into sequences of at most 2,048 ids, one row per piece.
+    """All documents packed into sequences of at most 2,048 ids, one row per piece with its ids.
 
     A null text is empty: its document is the end id alone.
     """

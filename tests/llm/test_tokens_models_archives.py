@@ -12,7 +12,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from geotime.llm import language_id, packing, personal_data, quality_rules, token_files, warc
+from geotime.llm import jobs, language_id, packing, personal_data, quality_rules, token_files, warc
 from geotime.llm.common import tokenizer_file
 from geotime.llm.tokens import TextEncoder
 
@@ -60,7 +60,7 @@ def test_packed_sequences_hold_every_id_once(spark):
     for i, text in enumerate(TEXTS):
         ids, at = np.array([*_ids("word_bpe_49k.json", text), 1], "<u4"), 0
         for r in sorted((r for r in rows if r.doc_id == i), key=lambda r: r.start):
-            assert r.start == at and r.doc_tokens == len(ids) and r.ids_crc32 == zlib.crc32(ids[at:at + r.length].tobytes())
+            assert r.start == at and r.doc_tokens == len(ids) and len(r.ids) == r.length and r.ids == ids[at:at + r.length].tolist()
             at += r.length
         assert at == len(ids)
     for r in rows:
@@ -70,6 +70,16 @@ def test_packed_sequences_hold_every_id_once(spark):
         assert [o for o, _ in sorted(own)] == ends[:-1] and ends[-1] <= 2048
 
 
+def test_packing_job_lists_checksums_of_the_ids(spark, tmp_path):
+    _docs(spark).write.parquet(str(tmp_path / "documents.parquet"))
+    got = {(r.doc_id, r.start): (r.length, r.ids_crc32) for r in jobs.pack_sequences(spark, str(tmp_path)).collect()}
+    want = {}
+    for i, text in enumerate(TEXTS):
+        ids = np.array([*_ids("word_bpe_49k.json", text), 1], "<u4")
+        want |= {(i, at): (len(part := ids[at:at + 2048]), zlib.crc32(part.tobytes())) for at in range(0, len(ids), 2048)}
+    assert got == want
+
+
 def test_a_window_is_filled_as_well_as_any_subset():
     rng = random.Random(2)
     for _ in range(200):
