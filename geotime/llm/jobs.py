@@ -39,8 +39,12 @@ def archive_pages(spark: SparkSession, root: str) -> DataFrame:
 
 
 def remove_repeated_text(spark: SparkSession, root: str) -> DataFrame:
-    """What is left of every document without the passages that an earlier one holds."""
-    return repeated_text.remove_repeats(read_table(spark, root, "documents"))
+    """How much of every document an earlier one holds, with a digest of what is left."""
+    left = repeated_text.remove_repeats(read_table(spark, root, "documents"))
+    n_removed = F.aggregate("removed", F.lit(0).cast("long"), lambda total, span: total + span["end"] - span["start"])
+    return (left.withColumn("n_removed", n_removed)
+            .select("doc_id", (F.length("kept") + F.col("n_removed")).alias("n_bytes"), "n_removed",
+                    F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256")))
 
 
 def join_similar_texts(spark: SparkSession, root: str) -> DataFrame:

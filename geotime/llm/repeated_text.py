@@ -18,7 +18,6 @@ All tasks hold a shard or a hash range, whose size ``shuffle.partitions`` sets.
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -37,7 +36,7 @@ _CHUNK = 1 << 20
 #: Suffix-array tasks for each shard.
 _RANGES = 4
 
-_REMOVED = "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string"
+_KEPT = "doc_id long, removed array<struct<start: long, end: long>>, kept binary"
 
 
 def _segments(texts: list[bytes]) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
@@ -92,8 +91,10 @@ def _by_range(ranges: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
 
 
 def remove_repeats(docs: DataFrame) -> DataFrame:
-    """What is left of every document: doc_id, n_bytes, n_removed, n_spans, kept_sha256.
+    """What is left of every document: doc_id, removed, kept.
 
+    ``removed`` lists the byte ranges cut out of the UTF-8 text, in order and apart from
+    each other; ``kept`` has the other bytes. A range can begin or end inside a character.
     A null text is empty. Rows with one doc_id do not count as earlier than each
     other; a null doc_id is later than all others.
     """
@@ -183,27 +184,27 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
                            for c in ("rows", "starts", "ends"))
         order = np.lexsort([begin, row])
         row, begin, end = row[order], begin[order], end[order]
-        out = []
-        for doc_id, text, key in zip(*(table[c].to_pylist() for c in ("doc_id", "text", "row")), strict=True):
+        removed, kept = [], []
+        for text, key in zip(table["text"].to_pylist(), table["row"].to_pylist(), strict=True):
             low, high = np.searchsorted(row, key), np.searchsorted(row, key, "right")
-            kept, at, removed, runs = hashlib.sha256(), 0, 0, 0
+            runs, parts, at = [], [], 0
             for b, e in zip(begin[low:high].tolist(), end[low:high].tolist(), strict=True):
                 if b > at or not runs:
-                    kept.update(text[at:b])
-                    removed, runs, at = removed + e - b, runs + 1, e
+                    parts.append(text[at:b])
+                    runs.append({"start": b, "end": e})
+                    at = e
                 elif e > at:
-                    removed, at = removed + e - at, e
-            kept.update(text[at:])
-            out.append((doc_id, len(text), removed, runs, kept.hexdigest()))
-        return pa.table({n: pa.array(c, t) for n, t, c in zip(
-            ("doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256"), (*[pa.int64()] * 4, pa.string()),
-            zip(*out, strict=True) if out else [[]] * 5, strict=True)})
+                    runs[-1]["end"] = at = e
+            removed.append(runs)
+            kept.append(b"".join([*parts, text[at:]]))
+        spans_type = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
+        return pa.table({"doc_id": table["doc_id"], "removed": pa.array(removed, spans_type), "kept": pa.array(kept, pa.binary())})
 
     replies = (texts.groupBy("shard").applyInArrow(list_anchors, "range int, anchors binary, shard int")
                .groupBy("range").applyInArrow(find_repeated, "shard int, range int, anchors binary"))
     segments = texts.groupBy("shard").cogroup(replies.groupBy("shard")).applyInArrow(send_segments, _SEGMENTS)
     spans = segments.groupBy("range").applyInArrow(find_spans, "shard int, rows binary, starts binary, ends binary")
-    return texts.groupBy("shard").cogroup(spans.groupBy("shard")).applyInArrow(cut, _REMOVED)
+    return texts.groupBy("shard").cogroup(spans.groupBy("shard")).applyInArrow(cut, _KEPT)
 
 
 _SEGMENTS = "range int, shard int, segments binary, sizes binary, starts binary, doc_ids binary, rows binary"

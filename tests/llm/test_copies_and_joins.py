@@ -6,7 +6,7 @@ import hashlib
 import random
 import re
 
-from geotime.llm import decontamination, exact_dedup, ngram_join, repeated_text
+from geotime.llm import decontamination, exact_dedup, jobs, ngram_join, repeated_text
 from geotime.llm.shingles import shingle_sets
 from geotime.llm.suffix_array import maximal_repeats
 
@@ -91,7 +91,7 @@ def test_contamination_equals_brute_force(spark):
     assert decontamination.drop_contaminated(_docs(spark, docs), table).count() == len(docs) - len({d for d, _ in want})
 
 
-def test_removed_repeats_equal_brute_force(spark):
+def test_removed_repeats_equal_brute_force(spark, tmp_path):
     rows = _texts()
     first: dict[bytes, int] = {}
     for i, text in rows:
@@ -99,7 +99,7 @@ def test_removed_repeats_equal_brute_force(spark):
         for at in range(len(data) - 49):
             key = data[at:at + 50]
             first[key] = min(first.get(key, 1 << 62), 1 << 62 if i is None else i)
-    want = []
+    want, left = [], []
     for i, text in rows:
         data, gone = (text or "").encode(), set()
         for at in range(len(data) - 49):
@@ -107,7 +107,12 @@ def test_removed_repeats_equal_brute_force(spark):
                 gone |= set(range(at, at + 50))
         kept = bytes(c for at, c in enumerate(data) if at not in gone)
         want.append((str(i), len(data), len(gone), sum(at - 1 not in gone for at in gone), hashlib.sha256(kept).hexdigest()))
+        starts, ends = (sorted(at for at in gone if at + step not in gone) for step in (-1, 1))
+        left.append((str(i), [(b, e + 1) for b, e in zip(starts, ends, strict=True)], kept))
     got = repeated_text.remove_repeats(_docs(spark, rows)).collect()
+    assert sorted((str(r.doc_id), [tuple(s) for s in r.removed], bytes(r.kept)) for r in got) == sorted(left)
+    _docs(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
+    got = jobs.remove_repeated_text(spark, str(tmp_path)).collect()
     assert sorted((str(r[0]), *r[1:]) for r in got) == sorted(want)
 
 
