@@ -72,7 +72,7 @@ def test_shingles_of_words():
 def test_contamination_equals_brute_force(spark):
     rng = random.Random(5)
     words = ["".join(rng.choices("abcdefgh", k=5)) for _ in range(900)]
-    items = [(i, " ".join(rng.choices(words, k=n))) for i, n in enumerate((6, 9, 20, 40, 59, 4))] + [(9, None), (10, "")]
+    items = [(i, " ".join(rng.choices(words, k=n))) for i, n in enumerate((6, 9, 20, 40, 59, 4))] + [(9, None), (10, ""), (11, words[0]), (12, f"{words[1]}, {words[2].upper()}!")]
     docs = [(1, None), (2, ""), (3, " ".join(words))]
     for i, (_, text) in enumerate(items[:6] * 4):
         part = text.upper().split()
@@ -80,11 +80,15 @@ def test_contamination_equals_brute_force(spark):
             part[len(part) // 2] = "changed"
         docs.append((10 + i, " ".join([*rng.choices(words, k=rng.choice((5, 300, 5000))), *part, "end"])))
 
-    def grams(text):
+    def grams(text, n):
         w = re.findall(r"[a-z0-9]+", (text or "").lower())
-        return {tuple(w[i:i + 5]) for i in range(len(w) - 4)}
+        return {tuple(w[i:i + n]) for i in range(len(w) - n + 1)}
 
-    want = {(d, i) for d, t in docs for i, q in items if grams(q) and len(grams(q) & grams(t)) >= 0.8 * len(grams(q))}
+    want = set()
+    for i, q in items:
+        if n := min(5, len(re.findall(r"[a-z0-9]+", (q or "").lower()))):
+            want |= {(d, i) for d, t in docs if len(grams(q, n) & grams(t, n)) >= 0.8 * len(grams(q, n))}
+    assert {(3, 11), (3, 12), (15, 5)} <= want
     table = spark.createDataFrame(items, "item_id long, text string")
     got = {(r.doc_id, r.item_id) for r in decontamination.contaminated_pairs(_docs(spark, docs), table).collect()}
     assert got == want and len(want) > 10
