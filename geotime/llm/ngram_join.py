@@ -1,9 +1,9 @@
 """Similarity join of texts on the Jaccard similarity of their five-word shingles.
 
-Candidates come from a MinHash LSH forest. Each of ``TREES`` tries holds every
-distinct text under a sequence of MinHash labels; texts that share a prefix in some
-trie are candidates. Matching starts at the full depth and the prefix is shortened until
-the forest finds pairs at the threshold with the target recall. Every candidate
+Candidates come from MinHash bands. Each of ``TREES`` tries gives every distinct text
+one label, made from a prefix of its MinHash values; texts with equal labels in some
+trie are candidates. The prefix is the longest with which pairs at the threshold still
+meet with the target recall, so it follows from the threshold alone. Every candidate
 pair is then verified by its exact similarity.
 
 Texts with equal shingle sets are one node of the join. A trie node with many texts
