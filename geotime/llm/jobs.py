@@ -17,6 +17,7 @@ from geotime.llm import (
     personal_data,
     quality_rules,
     repeated_text,
+    shard_ring,
     token_files,
     warc,
 )
@@ -80,3 +81,9 @@ def group_exact_copies(spark: SparkSession, root: str) -> DataFrame:
 def score_quality(spark: SparkSession, root: str) -> DataFrame:
     """Quality score of every document."""
     return quality_rules.quality_scores(read_table(spark, root, "documents"), read_table(spark, root, "labels"))
+
+
+def deal_over_shards(spark: SparkSession, root: str, shards: int = 40) -> DataFrame:
+    """The shard of every document and its number there; the shards' row counts differ by one at most."""
+    dealt = shard_ring.assign_shards(read_table(spark, root, "documents"), shards)
+    return dealt.select("doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
