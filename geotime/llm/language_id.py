@@ -31,6 +31,9 @@ TRAIN_CHARS = 2_000
 EPOCHS = 12
 UNKNOWN = "und"
 
+#: Probability that the best language needs for a document to stay: more than all others together.
+SCORE_FLOOR = 0.5
+
 #: Windows convolved at a time; their responses (1 MB a filter width) stay in the processor's cache.
 _BATCH = 128
 
@@ -129,8 +132,11 @@ def _window_batches(texts: list[str]) -> Iterator[tuple[np.ndarray, np.ndarray]]
 
 
 def train(labelled: DataFrame) -> ByteConvNet:
-    """Fit the network on a bounded sample of ``labelled`` (doc_id, text, lang)."""
-    rows = labelled.where("lang is not null and text is not null").select("doc_id", "lang", "text")
+    """Fit the network on a bounded sample of ``labelled`` (doc_id, text, lang).
+
+    A null or ``und`` label is none. Without any label the network knows only ``und``.
+    """
+    rows = labelled.where((F.col("lang") != UNKNOWN) & F.col("text").isNotNull()).select("doc_id", "lang", "text")
     counts = {r["lang"]: r["count"] for r in rows.groupBy("lang").count().collect()}
     if not counts:
         return ByteConvNet([UNKNOWN])
@@ -151,8 +157,13 @@ def train(labelled: DataFrame) -> ByteConvNet:
     return ByteConvNet(languages).fit(np.concatenate(windows), np.array(labels))
 
 
+def has_letter(text: str = "text"):
+    """The text has a letter of any script; false for null."""
+    return F.coalesce(F.col(text).rlike(r"\p{L}"), F.lit(False))
+
+
 def predict(docs: DataFrame, net: ByteConvNet) -> DataFrame:
-    """``docs`` with ``lang_pred`` and its probability ``score``, from whole texts alone."""
+    """Each row of ``docs`` as ``_row``, with ``lang_pred`` and its probability ``score``, from whole texts alone."""
     @F.pandas_udf("lang_pred string, score double")
     def classify(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         names = np.array(net.languages, dtype=object)
@@ -160,8 +171,9 @@ def predict(docs: DataFrame, net: ByteConvNet) -> DataFrame:
             p = net.score([t or "" for t in texts])
             yield pd.DataFrame({"lang_pred": names[p.argmax(1)], "score": p.max(1).clip(0, 1)})
 
-    lettered = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))
-    guess = docs.select(F.struct("*").alias("_row"), lettered.alias("_lettered"), classify("text").alias("_guess"))
+    if net.languages == [UNKNOWN]:
+        return docs.select(F.struct("*").alias("_row"), F.lit(UNKNOWN).alias("lang_pred"), F.lit(0.0).alias("score"))
+    guess = docs.select(F.struct("*").alias("_row"), has_letter().alias("_lettered"), classify("text").alias("_guess"))
     return guess.select("_row", F.when(F.col("_lettered"), F.col("_guess.lang_pred")).otherwise(UNKNOWN).alias("lang_pred"),
                         F.when(F.col("_lettered"), F.col("_guess.score")).otherwise(0.0).alias("score"))
 
@@ -182,7 +194,14 @@ def identify_languages(docs: DataFrame) -> DataFrame:
             .select("doc_id", held_out(5, 0).alias("held_out"), "lang_pred", "score"))
 
 
-def drop_unidentified(docs: DataFrame) -> DataFrame:
-    """``docs`` without those whose text has no language (null or no letter); all columns kept."""
-    net = train(docs.where(~held_out(5, 0)))
-    return predict(docs, net).where(F.col("lang_pred") != UNKNOWN).select("_row.*")
+def drop_unidentified(docs: DataFrame, floor: float = SCORE_FLOOR) -> DataFrame:
+    """``docs`` whose text is in one of the labelled languages; all columns kept.
+
+    A text without a letter goes, and one for which the network gives no language at least
+    ``floor``. If no document has a label, there is no language to compare with, and all texts with a
+    letter stay.
+    """
+    lettered, net = docs.where(has_letter()), train(docs.where(~held_out(5, 0)))
+    if net.languages == [UNKNOWN]:
+        return lettered
+    return predict(lettered, net).where(F.col("score") >= floor).select("_row.*")
