@@ -21,8 +21,9 @@ from tokenizers import Tokenizer
 #: later ones are encoded each time.
 CACHED_PIECES = 600_000
 
-#: White space that tokenizers and Python classify differently; such texts are encoded whole.
-_UNUSUAL_SPACE = re.compile(r"[\x1c-\x1f\x85\xa0\u1680\u180e\u2000-\u200b\u2028\u2029\u202f\u205f\u3000\ufeff]")
+#: White space that tokenizers and Python classify differently, and control characters, which some
+#: tokenizers drop between two marks; such texts are encoded whole.
+_UNUSUAL_SPACE = re.compile(r"[\x00-\x08\x0e-\x1f\x7f-\x9f\xa0\u1680\u180e\u2000-\u200b\u2028\u2029\u202f\u205f\u3000\ufeff]")
 
 #: Letters that turn into a letter and a mark when a tokenizer normalises them, such as a dotted capital I.
 _MARKED = "".join(c for c in map(chr, range(0x80, 0x30000)) if c.isalnum() and not normalize("NFC", c.lower()).isalnum())
@@ -61,12 +62,16 @@ class _Pieces(dict):
 class TextEncoder:
     """Encodes texts with the tokenizer file at ``path``.
 
-    Strings of special tokens inside a text are ordinary text.
+    A string such as <|endoftext|> inside a text becomes the id of that special token, as in the
+    tokenizers library. With ``special_strings`` false it is ordinary text, so that a document cannot
+    end a training sequence by naming the token.
     """
 
-    def __init__(self, path: str):
+    def __init__(self, path: str, special_strings: bool = True):
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
+        self.tokenizer.encode_special_tokens = not special_strings
+        added = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()] if special_strings else []
+        self.special = re.compile("|".join(map(re.escape, added)) or r"(?!)", re.IGNORECASE)
         self.pieces = _Pieces(self._encode_piece)
         # How the tokenizer writes each letter, and a space before a word, for its model.
         self.model, self.spelling = self.tokenizer.model, {ord(c): self._spelt(c) for c in _LETTERS}
@@ -89,7 +94,7 @@ class TextEncoder:
         """The text's ids as little-endian 32-bit integers; none for a null text."""
         if not text:
             return np.empty(0, "<u4")
-        if _UNUSUAL_SPACE.search(text):
+        if _UNUSUAL_SPACE.search(text) or self.special.search(text):
             return np.frombuffer(self._encode_whole(text), "<u4")
         parts = (_COARSE if _JOINING.search(text) else _FINE).findall(text)
         return np.frombuffer(b"".join(map(self.pieces.__getitem__, parts)), "<u4")
