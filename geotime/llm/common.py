@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import posixpath
+import re
 
 from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -43,6 +44,11 @@ def with_group_totals(rows: DataFrame, key: str, salt_from: Column, totals: dict
     return salted.join(spread, [key, "_salt"]).drop("_salt")
 
 
+def hashed_share(ids: Column, share: float) -> Column:
+    """True for about ``share`` of all ids, chosen by their hash: the same ones whatever the partitions."""
+    return F.xxhash64(ids) < F.lit(min(int((min(share, 1.0) * 2 - 1) * 2**63), 2**63 - 1))
+
+
 def tokenizer_file(name: str, folder: str | None = None) -> str:
     """Path of a tokenizer file in ``folder``, by default the one that TOKENIZER_DIR names."""
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
@@ -54,6 +60,8 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 def open_folder(uri: str) -> tuple[FileSystem, str]:
     """The file system that holds the folder ``uri``, and the folder's path there; made if missing."""
-    fs, path = FileSystem.from_uri(uri if "://" in uri else os.path.abspath(uri))
+    # Hadoop writes a local folder as file:/folder, with spaces as they are.
+    uri = re.sub(r"^file:/+", "/", uri)
+    fs, path = FileSystem.from_uri(uri if re.match(r"[A-Za-z][A-Za-z0-9+.-]*:", uri) else os.path.abspath(uri))
     fs.create_dir(path, recursive=True)
     return fs, path

@@ -24,10 +24,12 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from geotime.llm.common import hashed_share
+
 KINDS = ("email", "ip", "card", "phone")
 
-#: Labelled documents that the field is trained on at most, chosen by a hash of their ids,
-#: and the characters read of each, from a hashed place.
+#: Documents that the field is trained on at most, chosen by a hash of their ids, and the characters
+#: read of each, from a hashed place. About four times as many are looked at for a digit or @.
 TRAIN_DOCUMENTS = 1_500
 TRAIN_CHARS = 4_000
 
@@ -42,7 +44,8 @@ _LOCAL_BACKWARDS = re.compile(r"[A-Za-z0-9._%+-]+")
 _IP = re.compile(r"(?<![0-9])[0-9]+(?:\.[0-9]+){3}")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
-_CANDIDATE = re.compile(r"[^\s|\"]*[0-9@][^\s|\"]*")
+# Tried at the start of a token only, and read without going back: long tokens take linear time.
+_CANDIDATE = re.compile(r"(?<![^\s|\"])[^\s|\"0-9@]*+[0-9@][^\s|\"]*+")
 _DIGITS = re.compile(r"[^0-9]+")
 
 
@@ -151,7 +154,8 @@ def skip_links(text: str, places: list[tuple[int, int]]) -> list[list[int]]:
 def train(docs: DataFrame) -> SkipChainField:
     """Learn the potentials from the patterns' matches in a bounded sample."""
     place = F.floor(F.pmod(F.xxhash64("doc_id", F.lit("place")), F.greatest(F.length("text") - TRAIN_CHARS, F.lit(1)))).cast("int") + 1
-    sample = (docs.where(F.col("text").rlike("[0-9@]"))
+    rows = docs.count()
+    sample = (docs.where(hashed_share(F.col("doc_id"), 4 * TRAIN_DOCUMENTS / max(rows, 1))).where(F.col("text").rlike("[0-9@]"))
               .select(F.substring(F.col("text"), place, F.lit(TRAIN_CHARS)).alias("part"), F.xxhash64("doc_id").alias("_h"))
               .orderBy("_h", "part").limit(TRAIN_DOCUMENTS).collect())
     size = len(KINDS) + 1

@@ -15,7 +15,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from geotime.llm.common import written
+from geotime.llm.common import hashed_share, written
 from geotime.llm.language_id import held_out
 
 #: Labelled documents that the rules are fitted on at most, chosen by a hash of their ids.
@@ -158,7 +158,9 @@ def quality_scores(docs: DataFrame, labels: DataFrame) -> DataFrame:
     statistics = written(text_statistics(docs.select("doc_id", "text")), "text-statistics")
     marked = (labels.where("doc_id is not null and quality is not null").where(~held_out(3, 1))
               .groupBy("doc_id").agg(F.max("quality").alias("quality")))
-    sample = (statistics.join(marked, "doc_id").orderBy(F.xxhash64("doc_id"), *STATISTICS).limit(TRAIN_DOCUMENTS)
+    # Spark sends the first rows of every partition to the driver: a share by hash bounds them all together.
+    labelled = statistics.join(marked, "doc_id").where(hashed_share(F.col("doc_id"), 2 * TRAIN_DOCUMENTS / max(marked.count(), 1)))
+    sample = (labelled.orderBy(F.xxhash64("doc_id"), *STATISTICS).limit(TRAIN_DOCUMENTS)
               .select(*STATISTICS, "quality").toPandas())
     rules = fit_rules(sample[list(STATISTICS)].to_numpy(float), sample["quality"].to_numpy(float))
     return (statistics.select("doc_id", held_out(3, 1).alias("held_out"), rules.score().alias("score"))

@@ -5,15 +5,17 @@ from __future__ import annotations
 import io
 import random
 import re
+import time
 import zlib
 
 import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from geotime.llm import jobs, language_id, packing, personal_data, quality_rules, token_files, warc
-from geotime.llm.common import tokenizer_file
+from geotime.llm.common import open_folder, tokenizer_file
 from geotime.llm.tokens import TextEncoder
 
 TEXTS = [None, "", " ", "a  b\n\n c\t d  \n", "it's DON'T ...'s", "x y z", "é́ café Ü", "1,234.5 ((x)) <|endoftext|>",
@@ -25,17 +27,20 @@ def _docs(spark, texts=TEXTS):
 
 
 def _ids(name: str, text: str | None) -> list[int]:
-    encoder = TextEncoder(tokenizer_file(name))
-    return encoder.tokenizer.encode(text or "", add_special_tokens=False).ids
+    return Tokenizer.from_file(tokenizer_file(name)).encode(text or "", add_special_tokens=False).ids
 
 
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 def test_piecewise_ids_equal_those_of_whole_texts(name):
-    encoder, choose = TextEncoder(tokenizer_file(name)), random.Random(3)
-    signs = ["a", "B", "é", "\u0130", "\u03a3", "\u0301", " ", "  ", "\n", "\t", "'s", "\u2019", "12", ".", "!?", "<|endoftext|>"]
+    plain, choose = Tokenizer.from_file(tokenizer_file(name)), random.Random(3)
+    encoder = TextEncoder(tokenizer_file(name))
+    signs = ["a", "B", "é", "\u0130", "\u03a3", "\u0301", " ", "  ", "\n", "\t", "'s", "\u2019", "12", ".", "!?", ",", "\x07", "\x00", "\x7f", "\x85",
+             "<|endoftext|>", "<|EndOfText|>", "<|startoftext|>", "<|"]
     for _ in range(3_000):
         text = "".join(choose.choices(signs, k=choose.randint(1, 12)))
-        assert encoder.encode(text).tolist() == encoder.tokenizer.encode(text, add_special_tokens=False).ids, text
+        assert encoder.encode(text).tolist() == plain.encode(text, add_special_tokens=False).ids, text
+    spelt = TextEncoder(tokenizer_file(name), special_strings=False).encode("a <|endoftext|> b")
+    assert len(spelt) > len(encoder.encode("a <|endoftext|> b")) and plain.token_to_id("<|endoftext|>") not in spelt
 
 
 def test_blocks_round_trip():
@@ -127,7 +132,20 @@ def test_personal_data_of_odd_rows(spark, data_dir):
     assert len(rows) == len(TEXTS) and rows[0].spans == "" and rows[0].n_email == 0
     found = personal_data.find_personal_data(spark.read.parquet(f"{data_dir}/sf0.01/documents.parquet"))
     total = found.agg(F.sum(F.expr("n_email + n_ip + n_card + n_phone")), F.sum("n_added")).first()
-    assert total[0] > 50 and total[1] < total[0]
+    assert total[0] > 50 and 0 < total[1] < total[0]
+
+
+def test_long_texts_without_spaces_are_searched_in_one_pass():
+    field = personal_data.SkipChainField({}, np.zeros((5, 5)), 1.0)
+    for text in ("\u4e2d" * 1_000_000, "a1" * 500_000, "1." * 500_000):
+        began = time.perf_counter()
+        personal_data.find_spans(text, field)
+        assert time.perf_counter() - began < 20
+
+
+def test_folders_are_found_however_spark_writes_them(tmp_path):
+    for written in (f"file:{tmp_path}/a b", f"file://{tmp_path}/a b", f"{tmp_path}/a b"):
+        assert open_folder(written)[1] == f"{tmp_path}/a b"
 
 
 def test_languages_of_unseen_documents(spark, data_dir):
@@ -138,6 +156,29 @@ def test_languages_of_unseen_documents(spark, data_dir):
     assert [odd[i].lang_pred for i in range(3)] == ["und"] * 3 and all(0 <= r.score <= 1 for r in odd.values())
 
 
+def test_documents_without_language_labels_stay(spark, data_dir):
+    docs = spark.read.parquet(f"{data_dir}/sf0.01/documents.parquet")
+    lettered = docs.where(F.col("text").rlike(r"\p{L}")).count()
+    assert language_id.drop_unidentified(docs.withColumn("lang", F.lit(None).cast("string"))).count() == lettered
+    half = docs.withColumn("lang", F.when(F.col("doc_id") % 2 == 0, "und").otherwise(F.col("lang")))
+    # Columns named like those that the filter makes for itself.
+    half = half.withColumns({"score": F.lit("s"), "lang_pred": F.lit(1), "_row": F.lit(2), "_lettered": F.lit(3), "_guess": F.lit(4)})
+    kept = language_id.drop_unidentified(half)
+    assert kept.columns == half.columns and kept.count() >= 0.995 * lettered
+    assert language_id.drop_unidentified(docs.limit(0)).count() == 0
+
+
+def test_texts_in_no_known_language_go(spark, data_dir):
+    docs = spark.read.parquet(f"{data_dir}/sf0.01/documents.parquet")
+    unseen = docs.where(language_id.held_out(5, 0))
+    net = language_id.train(docs.where(~language_id.held_out(5, 0)))
+    assert language_id.predict(unseen, net).where(F.col("score") < language_id.SCORE_FLOOR).count() <= 0.005 * unseen.count()
+    every = sorted(r.score for r in language_id.predict(docs, net).select("score").collect())
+    floor = every[len(every) // 10]
+    kept = language_id.drop_unidentified(docs, floor).count()
+    assert 0.8 * docs.count() < kept < docs.count()
+
+
 def test_quality_of_unseen_documents(spark, data_dir):
     docs, labels = (spark.read.parquet(f"{data_dir}/sf0.01/{t}.parquet") for t in ("documents", "labels"))
     scores = quality_rules.quality_scores(docs, labels)
