@@ -34,12 +34,13 @@ def is_ndjson(path_col):
 def read_ndjson_lines(spark: SparkSession, root: str, glob: str = "*.ndjson") -> DataFrame:
     """Read every text line of the files under ``root`` matching ``glob``.
 
-    ``file_path`` comes from the scan's file metadata. Spark's text source does
+    ``file_path`` comes from the scan's file metadata, which writes spaces and percent signs of
+    file names as in a URL; they are turned back. Spark's text source does
     not expose a line's position, so ``line_number`` is NULL and ``line_id`` is
     a per-load unique number.
     """
     lines = (spark.read.option("recursiveFileLookup", "true").option("pathGlobFilter", glob)
-             .text(root).select("value", F.col("_metadata.file_path").alias("file_path")))
+             .text(root).select("value", F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B"))).alias("file_path")))
     return lines.select(
         F.monotonically_increasing_id().alias("line_id"), "file_path",
         F.lit(None).cast("int").alias("line_number"), "value")

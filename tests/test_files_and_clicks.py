@@ -10,7 +10,7 @@ FEATURE = '{"type":"Feature","properties":{"osm_id":%d,"name":"x","type":"city"}
 
 def test_files_load_by_folder_and_suffix(spark, tmp_path):
     files = {"a/places/one.ndjson": [FEATURE % 1, "", "{broken", f"  {FEATURE % 2} "], "a/places/two.ndjson.tmp": [FEATURE % 3],
-             "a/buildings/three.ndjson": [FEATURE % 4], "b/points/four.ndjson": [FEATURE % 5], "b/roads/five.ndjson": ["{broken"]}
+             "a/buildings/three.ndjson": [FEATURE % 4], "b/points/four.ndjson": [FEATURE % 5], "b/roads/five.ndjson": ["{broken"], "b/points/my \u00e9 %file+ part%20.ndjson": [FEATURE % 6]}
     for name, lines in files.items():
         path = tmp_path / "in" / name
         path.parent.mkdir(parents=True, exist_ok=True)
@@ -20,10 +20,11 @@ def test_files_load_by_folder_and_suffix(spark, tmp_path):
         rows = load_ndjson_files(spark, str(tmp_path / "in"), str(tmp_path / "out")).collect()
         return sorted((r["layer"], r["osm_id"], r["file_path"].rsplit("/", 1)[1], r["longitude"]) for r in rows)
 
-    first = [("places", "1", "one.ndjson", 9.5), ("places", "2", "one.ndjson", 9.5), ("points", "5", "four.ndjson", 9.5)]
+    first = [("places", "1", "one.ndjson", 9.5), ("places", "2", "one.ndjson", 9.5), ("points", "5", "four.ndjson", 9.5),
+             ("points", "6", "my \u00e9 %file+ part%20.ndjson", 9.5)]
     assert load() == first
     (tmp_path / "in/b/points/four.ndjson").write_text("")
-    assert load() == first[:2]
+    assert load() == [*first[:2], first[3]]
 
 
 def test_first_key_present_counts(spark):
