@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from geotime.llm.common import written
+from geotime.session import written
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

@@ -34,3 +34,15 @@ def shared_dir(spark: SparkSession) -> str:
 def new_work_dir(spark: SparkSession, label: str) -> str:
     """A fresh, never reused sub-folder of the shared folder for one run's tables."""
     return os.path.join(shared_dir(spark), f"{label}-{uuid.uuid4().hex[:12]}")
+
+
+def written(df: DataFrame, label: str) -> DataFrame:
+    """``df`` written once as Parquet in the shared folder and read back.
+
+    Cuts the lineage, survives the loss of executors, and gives Spark the
+    table's true size, from which it chooses between broadcast and shuffle.
+    """
+    spark = df.sparkSession
+    path = os.path.join(new_work_dir(spark, label), "table")
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
