@@ -3,31 +3,16 @@
 from __future__ import annotations
 
 import os
-import posixpath
 import re
 
 from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from geotime.session import new_work_dir
-
 #: Sub-groups that one hot key is dealt over.
 SALTS = 64
 
 
-def written(df: DataFrame, label: str) -> DataFrame:
-    """``df`` written once as Parquet in the shared folder and read back.
-
-    Cuts the lineage, survives the loss of executors, and gives Spark the
-    table's true size, from which it chooses between broadcast and shuffle.
-    """
-    spark = df.sparkSession
-    path = posixpath.join(new_work_dir(spark, label), "table")
-    df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
-
-
 def with_group_totals(rows: DataFrame, key: str, salt_from: Column, totals: dict[str, tuple[Column, Column]]) -> DataFrame:
     """``rows`` with totals over all rows that share ``key`` (never null).
 

@@ -22,9 +22,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from geotime.llm.common import with_group_totals, written
-from geotime.llm.components import connected_components
+from geotime.llm.common import with_group_totals
 from geotime.llm.shingles import mix, shingle_sets
+from geotime.operators.components import connected_components
+from geotime.session import written
 
 THRESHOLD = 0.8
 TARGET_RECALL = 0.9999
