@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from geotime.operators import features as feat
 from geotime.operators import geometry as geom
 from geotime.operators import markets
-from geotime.operators import areas, guides, routes, search
+from geotime.operators import areas, guides, lines, outlines, regions, routes, search
 from geotime.functions.geohash import geohash
 from geotime.functions.spherical import st_distance_km
 from geotime.operators import proximity as prox
@@ -207,9 +207,13 @@ def station_place_pairs_within_radius(spark: SparkSession, root: str, radius_m:
 
 
 def _places_by_station_presence(spark: SparkSession, root: str, radius_m: float, how: str) -> DataFrame:
-    hits = _place_station_pairs(spark, root, radius_m).select(F.col("place_line_id").alias("line_id")).distinct()
-    places = feat.located_places(curated(spark, root)).select(*feat.LOCATION_COLUMNS)
-    return places.join(hits, "line_id", how)
+    """Only positions matter here: each is searched once, however many places or stations share it."""
+    features = curated(spark, root)
+    places = feat.located_places(features).select(*feat.LOCATION_COLUMNS)
+    stations = _stations(spark, root).select(F.col("longitude").alias("s_lon"), F.col("latitude").alias("s_lat")).distinct()
+    position = ["longitude", "latitude"]
+    near = prox.within_distance_pairs(places.select(*position).distinct(), stations, radius_m, right_lon="s_lon", right_lat="s_lat").select(*position).distinct()
+    return places.join(near, position, how).select(*feat.LOCATION_COLUMNS)
 
 
 def places_near_any_station(spark: SparkSession, root: str, radius_m: float = 1000.0) -> DataFrame:
@@ -334,3 +338,51 @@ def stream_trade_quote_asof(spark: SparkSession, root: str) -> DataFrame:
 def area_service_map(spark: SparkSession, root: str) -> DataFrame:
     """Places, city density and station coverage per square of an eighth of a degree."""
     return areas.area_service_map(curated(spark, root))
+
+
+def density_by_level(spark: SparkSession, root: str) -> DataFrame:
+    """Places, towns and stations per equal-area cell, from coarse to fine cells."""
+    return areas.density_by_level(curated(spark, root))
+
+
+# Railways and their stations --------------------------------------------------------
+
+
+def _station_links(spark: SparkSession, root: str) -> DataFrame:
+    features = curated(spark, root)
+    return lines.station_links(feat.station_locations(features, drop_null=True), features.where("layer = 'railways'"))
+
+
+def station_railway_links(spark: SparkSession, root: str) -> DataFrame:
+    """The railway line nearest to every station."""
+    return _station_links(spark, root).select(
+        "station_line_id", "station_osm_id", "railway_line_id", "railway_osm_id", "railway_name", "railway_type", "distance_m")
+
+
+def railway_station_sequence(spark: SparkSession, root: str, max_distance_m: float = 1000.0) -> DataFrame:
+    """The stations of every railway line in travel order."""
+    return lines.station_sequence(_station_links(spark, root), max_distance_m)
+
+
+# Regions and served areas ------------------------------------------------------------
+
+
+def _polygons(features: DataFrame) -> DataFrame:
+    return features.where("geo_kind in ('Polygon', 'MultiPolygon')").select(F.col("line_id").alias("region_id"), "geometry.parts")
+
+
+def polygon_service_report(spark: SparkSession, root: str, radius_km: float = 1.0) -> DataFrame:
+    """Size, centre, places, stations and served land of every mapped polygon, such as a lake."""
+    features = curated(spark, root)
+    report = regions.region_report(_polygons(features), features, radius_km).withColumnRenamed("region_id", "line_id")
+    return features.select("line_id", "layer", "osm_id", "name", "type").join(report, "line_id")
+
+
+def polygon_squares(spark: SparkSession, root: str) -> DataFrame:
+    """Squares, 512 to a degree, whose centre lies in each mapped polygon."""
+    return regions.region_squares(_polygons(curated(spark, root))).withColumnRenamed("region_id", "line_id")
+
+
+def served_area_outlines(spark: SparkSession, root: str, radius_km: float = 1.0) -> DataFrame:
+    """Connected areas of map squares near a station, with their outlines."""
+    return outlines.served_areas(feat.station_locations(curated(spark, root), drop_null=True), radius_km)

@@ -148,37 +148,36 @@ def best_order(dist_mm: np.ndarray) -> tuple[np.ndarray, int]:
 def _score_trips(batches):
     for pdf in batches:
         rows = []
-        for trip_id, n, flat in zip(pdf["trip_id"], pdf["n"], pdf["dist"]):
-            km = np.asarray(flat, dtype=float).reshape(n, n)
+        for trip_id, osm_ids, flat in zip(pdf["trip_id"], pdf["osm_ids"], pdf["dist"]):
+            km = np.asarray(flat, dtype=float).reshape(len(osm_ids), -1)
             mm = np.floor(km * 1e6 + 0.5).astype(np.int64)
             order, length = best_order(mm)
             for seq, stop in enumerate(order, start=1):
-                rows.append((trip_id, seq, int(stop), length / 1e6))
-        yield pd.DataFrame(rows, columns=["trip_id", "seq", "stop_index", "total_km"]).astype(
+                rows.append((trip_id, seq, int(stop), osm_ids[stop], length / 1e6))
+        yield pd.DataFrame(rows, columns=["trip_id", "seq", "stop_index", "osm_id", "total_km"]).astype(
             {"trip_id": "int64", "seq": "int32", "stop_index": "int32", "total_km": "float64"})
 
 
-def best_routes(stops: DataFrame, matrix: DataFrame | None = None) -> DataFrame:
+def best_routes(stops: DataFrame) -> DataFrame:
     """Exact shortest open route of every trip with 2 to 8 stops.
 
     Leg lengths are ``distance_km`` rounded to whole millimetres; ``total_km``
-    is their sum. One row per trip and visit (``seq`` from 1).
+    is their sum. One row per trip and visit (``seq`` from 1). Trips are grouped
+    once; a trip with more stops is known by its ninth, so no group is larger.
     """
-    sizes = stops.groupBy("trip_id").agg(F.count(F.lit(1)).alias("n"))
-    sizes = sizes.filter(F.col("n").between(2, MAX_EXACT_STOPS))
-    eligible = stops.join(sizes.select("trip_id"), "trip_id", "left_semi")
-    if matrix is None:
-        matrix = trip_distance_matrix(eligible)
-    else:
-        matrix = matrix.join(sizes.select("trip_id"), "trip_id", "left_semi")
-    per_trip = matrix.groupBy("trip_id").agg(
-        F.array_sort(F.collect_list(F.struct("i", "j", "distance_km"))).alias("m"),
-        F.count(F.lit(1)).alias("nn"))
-    per_trip = per_trip.select("trip_id", F.sqrt("nn").cast("int").alias("n"),
-                               F.transform("m", lambda s: s["distance_km"]).alias("dist"))
-    scored = per_trip.mapInPandas(_score_trips, "trip_id long, seq int, stop_index int, total_km double")
-    return scored.join(stops.select("trip_id", "stop_index", "osm_id"), ["trip_id", "stop_index"]).select(
-        "trip_id", "seq", "stop_index", "osm_id", "total_km")
+    trips = stops.where(F.col("stop_index") <= MAX_EXACT_STOPS).groupBy("trip_id").agg(
+        F.array_sort(F.collect_list(F.struct("stop_index", "longitude", "latitude", "osm_id"))).alias("s"))
+
+    def km(a, b):
+        # From the lower to the higher index, so that both directions are bit-for-bit equal.
+        first = a["stop_index"] < b["stop_index"]
+        ends = {f"{name}{k}": F.when(first, x[column]).otherwise(y[column])
+                for k, x, y in ((1, a, b), (2, b, a)) for name, column in (("lon", "longitude"), ("lat", "latitude"))}
+        return F.when(a["stop_index"] == b["stop_index"], 0.0).otherwise(st_distance_km(**ends))
+
+    matrix = F.flatten(F.transform("s", lambda a: F.transform("s", lambda b: km(a, b))))
+    sized = trips.where(F.size("s").between(2, MAX_EXACT_STOPS)).select("trip_id", F.col("s.osm_id").alias("osm_ids"), matrix.alias("dist"))
+    return sized.mapInPandas(_score_trips, "trip_id long, seq int, stop_index int, osm_id string, total_km double")
 
 
 def _haversine_np(lon1, lat1, lon2, lat2):

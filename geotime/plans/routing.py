@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from geotime.operators import routes
 from geotime.plans.versioned import next_version, read_latest_by_agg, write_version
+from geotime.session import written
 
 
 def plan_trip_routes(picks: DataFrame, target: str, version: int | None = None) -> DataFrame:
@@ -29,20 +30,14 @@ def plan_trip_routes(picks: DataFrame, target: str, version: int | None = None)
     spark = picks.sparkSession
     version = next_version() if version is None else version
     clean = routes.clean_pick_coordinates(picks)
-    stops = routes.select_trip_stops(clean, cap=None).persist()
-    try:
-        exact_stops = stops.filter(F.col("stop_index") < routes.MAX_EXACT_STOPS)
-        counts = stops.groupBy("trip_id").agg(F.count(F.lit(1)).cast("int").alias("stops"))
-        small = counts.filter(F.col("stops") <= routes.MAX_EXACT_STOPS).select("trip_id")
-        exact = routes.best_routes(exact_stops.join(small, "trip_id", "left_semi")).withColumn("method", F.lit("exact"))
-        greedy = routes.greedy_routes(stops).withColumn("method", F.lit("greedy"))
-        routed = exact.unionByName(greedy)
-        # A trip without a route is stored too, so that it replaces the route of an earlier run.
-        unrouted = picks.select("trip_id").distinct().join(counts.filter("stops >= 2"), "trip_id", "left_anti")
-        routed = routed.unionByName(unrouted, allowMissingColumns=True)
-        write_version(routed, os.path.join(target, "routes"), version)
-    finally:
-        stops.unpersist()
+    stops = written(routes.select_trip_stops(clean, cap=None), "stops")
+    counts = stops.groupBy("trip_id").agg(F.count(F.lit(1)).cast("int").alias("stops"))
+    exact = routes.best_routes(stops).withColumn("method", F.lit("exact"))
+    greedy = routes.greedy_routes(stops).withColumn("method", F.lit("greedy"))
+    # A trip without a route is stored too, so that it replaces the route of an earlier run.
+    unrouted = picks.select("trip_id").distinct().join(counts.filter("stops >= 2"), "trip_id", "left_anti")
+    routed = exact.unionByName(greedy).unionByName(unrouted, allowMissingColumns=True)
+    write_version(routed, os.path.join(target, "routes"), version)
     stored = read_latest_by_agg(spark, os.path.join(target, "routes"), ["trip_id"])
     stored = stored.filter(F.col("_version") == version)
     per_route = stored.groupBy("trip_id").agg(F.first("method").alias("method"), F.first("total_km").alias("total_km"))
