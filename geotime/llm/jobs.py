@@ -69,8 +69,9 @@ def pack_sequences(spark: SparkSession, root: str) -> DataFrame:
 
 
 def write_token_ids(spark: SparkSession, root: str) -> DataFrame:
-    """All documents' token ids written to compact files and read back."""
-    return token_files.tokenize_to_files(read_table(spark, root, "documents"))
+    """All documents' token ids written to compact files and read back, as lengths and checksums."""
+    read = token_files.tokenize_to_files(read_table(spark, root, "documents"))
+    return read.select("doc_id", "start", F.floor(F.octet_length("ids") / 4).alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
 
 
 def group_exact_copies(spark: SparkSession, root: str) -> DataFrame:

@@ -15,13 +15,13 @@ little-endian.
 from __future__ import annotations
 
 import posixpath
-import zlib
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from geotime.llm.common import open_folder, shuffle_partitions, tokenizer_file
@@ -38,7 +38,10 @@ PERCENTILE = 95
 END_ID = 0
 
 _FILES = "path string, position int, first_id long, documents long, ids long"
-_DOCUMENTS = "doc_id long, start long, n_tokens long, ids_crc32 long"
+_DOCUMENTS = "doc_id long, start long, ids binary"
+
+#: Ids sent to Spark at a time.
+_BATCH_IDS = 1_000_000
 
 
 def _pack_bits(values: np.ndarray, width: int) -> bytes:
@@ -109,8 +112,16 @@ class TokenFileWriter:
                        + known.tobytes() + np.array(self.lengths, "<u8").tobytes() + np.array([self.at], "<u8").tobytes())
 
 
-def read_documents(source) -> Iterator[tuple[int | None, int, np.ndarray]]:
-    """(doc_id, ids before it in the file, ids) of each document, reading a few blocks at a time."""
+@dataclass(frozen=True)
+class TokenFileIndex:
+    """Where every block of a file starts (and the last one ends), and its documents' ids and lengths."""
+
+    blocks: np.ndarray
+    doc_ids: list[int | None]
+    lengths: np.ndarray
+
+
+def read_index(source) -> TokenFileIndex:
     size = source.size()
     source.seek(size - 8)
     index = int(np.frombuffer(source.read(8), "<u8")[0])
@@ -118,25 +129,44 @@ def read_documents(source) -> Iterator[tuple[int | None, int, np.ndarray]]:
     data = source.read(size - 8 - index)
     n_blocks, n_docs = (int(n) for n in np.frombuffer(data, "<u8", 2))
     at = 16 + 8 * (n_blocks + 1)
-    blocks, doc_ids = np.frombuffer(data, "<u8", n_blocks + 1, 16), np.frombuffer(data, "<i8", n_docs, at)
-    known = np.frombuffer(data, np.uint8, n_docs, at + 8 * n_docs)
-    lengths = np.frombuffer(data, "<u8", n_docs, at + 9 * n_docs)
+    doc_ids, known = np.frombuffer(data, "<i8", n_docs, at).tolist(), np.frombuffer(data, np.uint8, n_docs, at + 8 * n_docs).tolist()
+    return TokenFileIndex(np.frombuffer(data, "<u8", n_blocks + 1, 16), [i if k else None for i, k in zip(doc_ids, known, strict=True)],
+                          np.frombuffer(data, "<u8", n_docs, at + 9 * n_docs).astype(np.int64))
+
+
+def _read_blocks(source, index: TokenFileIndex, first: int, end: int) -> list[np.ndarray]:
+    """The ids of blocks ``first`` to ``end``, from one read."""
+    source.seek(int(index.blocks[first]))
+    data, at = source.read(int(index.blocks[end] - index.blocks[first])), (index.blocks[first:end + 1] - index.blocks[first]).tolist()
+    return [decode_block(data[a:b]) for a, b in zip(at, at[1:], strict=False)]
+
+
+def read_documents(source) -> Iterator[tuple[int | None, int, np.ndarray]]:
+    """(doc_id, ids before it in the file, ids) of each document, reading a few blocks at a time."""
+    index = read_index(source)
     held, block, start = np.empty(0, "<u4"), 0, 0
-    for doc_id, is_known, length in zip(doc_ids.tolist(), known, lengths.tolist(), strict=True):
+    for doc_id, length in zip(index.doc_ids, index.lengths.tolist(), strict=True):
         parts, have = [held], len(held)
         while have < length:
-            upto = min(n_blocks, block + 64)
-            source.seek(int(blocks[block]))
-            data = source.read(int(blocks[upto] - blocks[block]))
-            for b in range(block, upto):
-                parts.append(decode_block(data[int(blocks[b] - blocks[block]):int(blocks[b + 1] - blocks[block])]))
-                have += len(parts[-1])
+            upto = min(len(index.blocks) - 1, block + 64)
+            parts += _read_blocks(source, index, block, upto)
+            have += sum(map(len, parts[-(upto - block):]))
             block = upto
         held = np.concatenate(parts) if len(parts) > 1 else held
-        yield (doc_id if is_known else None), start, held[:length]
+        yield doc_id, start, held[:length]
         held, start = held[length:], start + length
 
 
+def read_range(source, first: int, end: int) -> np.ndarray:
+    """The file's ids from number ``first`` to before ``end``; only their blocks are read."""
+    index = read_index(source)
+    first, end = max(first, 0), min(end, int(index.lengths.sum()))
+    if first >= end:
+        return np.empty(0, "<u4")
+    block = first // BLOCK
+    return np.concatenate(_read_blocks(source, index, block, -(-end // BLOCK)))[first - block * BLOCK:end - block * BLOCK]
+
+
 def write_token_files(docs: DataFrame, folder: str, tokenizer: str | None = None) -> list[tuple[str, int]]:
     """Write the ids of ``docs`` under ``folder``; (path, ids in the files before it), in order.
 
@@ -173,16 +203,24 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str | None = None
 
 
 def read_token_files(spark: SparkSession, folder: str, files: list[tuple[str, int]]) -> DataFrame:
-    """One row per document from the files: doc_id, start, n_tokens and ids_crc32, one task a file."""
+    """Every document of the files: doc_id, start (ids of all documents before it) and ids, one task a file.
+
+    ``ids`` is binary, four little-endian bytes for each id; :func:`id_array` turns it into an array.
+    """
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         fs, root = open_folder(folder)
         for batch in batches:
             for name, before in zip(batch["path"].to_pylist(), batch["before"].to_pylist(), strict=True):
                 with fs.open_input_file(posixpath.join(root, name)) as source:
-                    rows = [(doc_id, before + start, len(ids), zlib.crc32(ids.tobytes()))
-                            for doc_id, start, ids in read_documents(source)]
-                yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*rows, strict=True)],
-                                                 names=["doc_id", "start", "n_tokens", "ids_crc32"])
+                    rows, size = [], 0
+                    for doc_id, start, ids in read_documents(source):
+                        rows.append((doc_id, before + start, ids.tobytes()))
+                        size += len(ids)
+                        if size > _BATCH_IDS:
+                            yield _documents(rows)
+                            rows, size = [], 0
+                if rows:
+                    yield _documents(rows)
 
     if not files:
         return spark.createDataFrame([], _DOCUMENTS)
@@ -190,8 +228,43 @@ def read_token_files(spark: SparkSession, folder: str, files: list[tuple[str, in
     return listed.mapInArrow(read, _DOCUMENTS)
 
 
+def _documents(rows: list[tuple]) -> pa.RecordBatch:
+    doc_ids, starts, ids = zip(*rows, strict=True)
+    return pa.RecordBatch.from_arrays([pa.array(doc_ids, pa.int64()), pa.array(starts, pa.int64()), pa.array(ids, pa.binary())], names=["doc_id", "start", "ids"])
+
+
+def read_token_range(spark: SparkSession, folder: str, files: list[tuple[str, int]], first: int, end: int) -> DataFrame:
+    """The corpus's ids from number ``first`` to before ``end``: start and ids (as in :func:`read_token_files`), a row for each file touched.
+
+    Each file's index leads to the blocks needed; no others are read.
+    """
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        fs, root = open_folder(folder)
+        for batch in batches:
+            for name, before in zip(batch["path"].to_pylist(), batch["before"].to_pylist(), strict=True):
+                with fs.open_input_file(posixpath.join(root, name)) as source:
+                    ids = read_range(source, first - before, end - before)
+                if len(ids):
+                    yield pa.RecordBatch.from_arrays([pa.array([max(first, before)], pa.int64()), pa.array([ids.tobytes()], pa.binary())], names=["start", "ids"])
+
+    following = [before for _, before in files[1:]] + [end]
+    touched = [f for f, after in zip(files, following, strict=True) if f[1] < end and after >= first]
+    if not touched:
+        return spark.createDataFrame([], "start long, ids binary")
+    return spark.createDataFrame(touched, "path string, before long").repartition(len(touched)).mapInArrow(read, "start long, ids binary")
+
+
+def id_array(ids: Column | str) -> Column:
+    """An array of whole numbers from the binary ``ids`` of a token file."""
+    @F.arrow_udf("array<long>")
+    def unpack(packed: pa.Array) -> pa.Array:
+        return pa.array([np.frombuffer(p, "<u4").astype(np.int64) for p in packed.to_pylist()], pa.list_(pa.int64()))
+
+    return unpack(ids)
+
+
 def tokenize_to_files(docs: DataFrame, tokenizer: str | None = None) -> DataFrame:
-    """Write every document's ids to token files and list the documents as read back from them.
+    """Write every document's ids to token files and return the documents as read back from them.
 
     A null text is empty: its document is the end id alone.
     """

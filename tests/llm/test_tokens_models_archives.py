@@ -49,13 +49,22 @@ def test_blocks_round_trip():
         assert token_files.decode_block(token_files.encode_block(ids.astype("<u4"))).tolist() == ids.tolist()
 
 
-def test_token_files_hold_every_document(spark):
-    got = {r.doc_id: tuple(r)[1:] for r in token_files.tokenize_to_files(_docs(spark)).collect()}
-    at = 0
+def test_token_files_hold_every_document(spark, tmp_path):
+    _docs(spark).write.parquet(str(tmp_path / "documents.parquet"))
+    got = {r.doc_id: r for r in token_files.tokenize_to_files(_docs(spark)).withColumn("list", token_files.id_array("ids")).collect()}
+    listed = {r.doc_id: tuple(r)[1:] for r in jobs.write_token_ids(spark, str(tmp_path)).collect()}
+    whole: list = []
     for i, text in enumerate(TEXTS):
         ids = np.array([*_ids("byte_bpe_50k.json", text), 0], "<u4")
-        assert got[i] == (at, len(ids), zlib.crc32(ids.tobytes()))
-        at += len(ids)
+        assert got[i].list == ids.tolist() and listed[i] == (got[i].start, len(ids), zlib.crc32(ids.tobytes())) and got[i].start == len(whole)
+        whole += ids.tolist()
+    folder = str(tmp_path / "files")
+    files = token_files.write_token_files(_docs(spark), folder)
+    assert len(files) > 1
+    for first, end in ((0, 1), (5, 5), (100, 2500), (1020, 1030), (0, len(whole)), (len(whole) - 3, len(whole) + 9), (len(whole), len(whole) + 1)):
+        rows = token_files.read_token_range(spark, folder, files, first, end).orderBy("start").collect()
+        assert np.frombuffer(b"".join(r.ids for r in rows), "<u4").tolist() == whole[first:end]
+        assert not rows or rows[0].start == first
     assert token_files.tokenize_to_files(_docs(spark, [])).count() == 0
 
 
