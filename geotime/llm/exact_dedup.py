@@ -20,10 +20,11 @@ from geotime.llm.common import with_group_totals
 #: Bits of one block, the size of Spark's bitmap functions (4 KB).
 BLOCK_BITS = 32_768
 
-#: Blocks of the filter. All blocks together take at most 16 MB, which bounds the
-#: broadcast. They hold some ten million texts with few false hits; for billions
-#: raise it to what an executor can hold. A full filter only means more shuffling.
-FILTER_BLOCKS = 4_096
+#: The filter has a block for so many texts, and so many blocks at most: 256 MB, which
+#: bounds the broadcast and suits some 160 million texts. Beyond that more unique texts are
+#: shuffled, at last all of them; a second pass over all digests would cost more.
+TEXTS_PER_BLOCK = 2_500
+MOST_BLOCKS = 65_536
 
 #: White-space runs that differ from one plain space.
 _UNEVEN_SPACE = r"[\x09-\x0D][\x20\x09-\x0D]*|\x20[\x20\x09-\x0D]+"
@@ -34,24 +35,29 @@ def text_digest(text: Column) -> Column:
     return F.sha2(F.regexp_replace(F.coalesce(text, F.lit("")), _UNEVEN_SPACE, " "), 256)
 
 
-def _bits(digest: str) -> tuple[Column, list[Column]]:
+def filter_blocks(texts: int) -> int:
+    """Blocks of the filter for a number of texts."""
+    return min(max(-(-texts // TEXTS_PER_BLOCK), 1), MOST_BLOCKS)
+
+
+def _bits(digest: str, blocks: int) -> tuple[Column, list[Column]]:
     """Block of a digest and its two bits there."""
     h = F.xxhash64(F.col(digest))
-    return (F.pmod(h, F.lit(FILTER_BLOCKS)).cast("int"),
+    return (F.pmod(F.xxhash64(h), F.lit(blocks)).cast("int"),
             [F.pmod(F.shiftright(h, n), F.lit(BLOCK_BITS)).cast("int") for n in (16, 40)])
 
 
-def repeated_filter(digests: DataFrame, digest: str) -> DataFrame:
+def repeated_filter(digests: DataFrame, digest: str, blocks: int) -> DataFrame:
     """Bloom filter of the digests that may occur in several rows: (block, bits)."""
-    block, bits = _bits(digest)
+    block, bits = _bits(digest, blocks)
     return (digests.select(block.alias("_block"), F.explode(F.array(*bits)).alias("_bit"))
             .groupBy("_block", "_bit").count().where("count > 1")
             .groupBy("_block").agg(F.bitmap_construct_agg(F.col("_bit").cast("long")).alias("_bitmap")))
 
 
-def mark_possible_repeats(rows: DataFrame, digest: str, bloom: DataFrame) -> DataFrame:
+def mark_possible_repeats(rows: DataFrame, digest: str, bloom: DataFrame, blocks: int) -> DataFrame:
     """``rows`` with ``_maybe``: false only where the digest is certainly unique."""
-    block, bits = _bits(digest)
+    block, bits = _bits(digest, blocks)
 
     def is_set(bit: Column) -> Column:
         byte = F.conv(F.hex(F.substring(F.col("_bitmap"), F.floor(bit / 8).cast("int") + 1, F.lit(1))), 16, 10)
@@ -70,7 +76,8 @@ def exact_groups(docs: DataFrame) -> DataFrame:
     other. Rows that repeat a document's id and text are all marked as kept.
     """
     digests = docs.select("doc_id", text_digest(F.col("text")).alias("text_sha256")).checkpoint()
-    marked = mark_possible_repeats(digests, "text_sha256", repeated_filter(digests, "text_sha256"))
+    blocks = filter_blocks(digests.count())
+    marked = mark_possible_repeats(digests, "text_sha256", repeated_filter(digests, "text_sha256", blocks), blocks)
     single = marked.where(~F.col("_maybe")).select(
         "doc_id", F.col("doc_id").alias("keep_id"), F.lit(1).cast("long").alias("group_size"), "text_sha256")
     grouped = with_group_totals(
@@ -88,8 +95,9 @@ def drop_exact_copies(docs: DataFrame) -> DataFrame:
     text, one stays.
     """
     digest = text_digest(F.col("text")).alias("_digest")
-    bloom = repeated_filter(docs.select(digest), "_digest")
-    rows = mark_possible_repeats(docs.select(F.struct("*").alias("_row"), F.col("doc_id").alias("_id"), digest), "_digest", bloom)
+    blocks = filter_blocks(docs.count())
+    bloom = repeated_filter(docs.select(digest), "_digest", blocks)
+    rows = mark_possible_repeats(docs.select(F.struct("*").alias("_row"), F.col("doc_id").alias("_id"), digest), "_digest", bloom, blocks)
     single = rows.where(~F.col("_maybe")).select("_row.*")
     maybe = rows.where("_maybe")
     # Joined on digest and id together, a huge group of copies spreads over all tasks.
