@@ -32,8 +32,9 @@ TARGET_RECALL = 0.9999
 TREES = 14
 DEPTH = 6
 
-#: Texts of a trie node that one block holds.
+#: Texts of a trie node that one block holds, and their shingles, which bound its bytes: a block of long texts has fewer.
 BLOCK_TEXTS = 600
+BLOCK_SHINGLES = 2_000_000
 
 _MULTIPLIERS = np.random.default_rng(5).integers(1, 1 << 63, (TREES, DEPTH), np.uint64) | np.uint64(1)
 _SKETCH = "doc_id long, set_hash long, set_size int, labels array<long>"
@@ -177,9 +178,10 @@ def similar_texts(docs: DataFrame) -> DataFrame:
     nodes = written(usable.groupBy("set_hash", "set_size").agg(
         F.min("doc_id").alias("rep_id"), F.count(F.lit(1)).alias("copies"), F.first("labels").alias("labels")), "distinct-texts")
 
-    places = nodes.select("rep_id", "set_hash", F.posexplode("labels").alias("tree", "label"))
-    places = places.select("rep_id", "set_hash", "tree", F.xxhash64("tree", "label").alias("place"))
-    crowded = places.groupBy("place").count().where("count > 1").select(F.col("place"), F.ceil(F.col("count") / BLOCK_TEXTS).alias("blocks"))
+    places = nodes.select("rep_id", "set_hash", "set_size", F.posexplode("labels").alias("tree", "label"))
+    places = places.select("rep_id", "set_hash", "set_size", "tree", F.xxhash64("tree", "label").alias("place"))
+    crowded = places.groupBy("place").agg(F.count(F.lit(1)).alias("count"), F.sum("set_size").alias("shingles")).where("count > 1").select(
+        "place", F.greatest(F.ceil(F.col("count") / BLOCK_TEXTS), F.ceil(F.col("shingles") / BLOCK_SHINGLES)).alias("blocks"))
     members = places.join(crowded, "place").withColumn("block", F.pmod(F.xxhash64("set_hash"), F.col("blocks")))
     blocks = members.select("*", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("_other"))
     tasks = (blocks.withColumn("first_block", F.least("block", "_other")).withColumn("last_block", F.greatest("block", "_other"))

@@ -13,7 +13,9 @@ the windows of one anchor.
    enhanced suffix array of its distinct segments and reads the maximal repeats off it.
 3. The repeats that a smaller document holds return to their shard and are cut out.
 
-All tasks hold a shard or a hash range, whose size ``shuffle.partitions`` sets.
+The input's size sets the number of shards, and there are a few hash ranges to each, so that no
+task holds more than one of either however large the input is. A shard reports only to the ranges
+in which it has anchors: at most one row for each anchor.
 """
 
 from __future__ import annotations
@@ -33,6 +35,9 @@ LENGTH = 50
 ANCHOR = 16
 _CHUNK = 1 << 20
 
+#: Text in a shard on average, unless ``shuffle.partitions`` asks for smaller ones.
+SHARD_BYTES = 64 << 20
+
 #: Suffix-array tasks for each shard.
 _RANGES = 4
 
@@ -98,7 +103,8 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     A null text is empty. Rows with one doc_id do not count as earlier than each
     other; a null doc_id is later than all others.
     """
-    shards = shuffle_partitions(docs.sparkSession)
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    shards = max(shuffle_partitions(docs.sparkSession), -(-size // SHARD_BYTES))
     ranges = shards * _RANGES
     last_id = np.iinfo(np.int64).max
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce(F.col("text"), F.lit("")).cast("binary").alias("text"))

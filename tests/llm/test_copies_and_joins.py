@@ -6,6 +6,8 @@ import hashlib
 import random
 import re
 
+import pytest
+
 from geotime.llm import decontamination, exact_dedup, jobs, ngram_join, repeated_text
 from geotime.llm.shingles import shingle_sets
 from geotime.llm.suffix_array import maximal_repeats
@@ -50,6 +52,7 @@ def test_exact_groups(spark):
 
 def test_similar_texts_equal_all_pairs(spark, monkeypatch):
     monkeypatch.setattr(ngram_join, "BLOCK_TEXTS", 7)  # several blocks for each crowded node
+    monkeypatch.setattr(ngram_join, "BLOCK_SHINGLES", 900)
     rows = [(i, t) for i, t in dict(r for r in _texts() if r[0] is not None).items()]
     sets = [set(s.tolist()) for s in shingle_sets([t for _, t in rows])]
     links = {i: {j for (j, _), b in zip(rows, sets, strict=True) if i != j and a and b and len(a & b) >= 0.8 * len(a | b)}
@@ -95,7 +98,9 @@ def test_contamination_equals_brute_force(spark):
     assert decontamination.drop_contaminated(_docs(spark, docs), table).count() == len(docs) - len({d for d, _ in want})
 
 
-def test_removed_repeats_equal_brute_force(spark, tmp_path):
+@pytest.mark.parametrize("shard_bytes", [repeated_text.SHARD_BYTES, 700])
+def test_removed_repeats_equal_brute_force(spark, tmp_path, monkeypatch, shard_bytes):
+    monkeypatch.setattr(repeated_text, "SHARD_BYTES", shard_bytes)
     rows = _texts()
     first: dict[bytes, int] = {}
     for i, text in rows:
