@@ -100,6 +100,15 @@ def id_property(v: Column, name: str = "osm_id") -> Column:
     return F.try_variant_get(v, f"$.properties.{name}", "string")
 
 
+def count_property(v: Column, name: str) -> Column:
+    """A whole, non-negative JSON number as DECIMAL(38,0); NULL for anything else, such as a text of digits."""
+    path = f"$.properties.{name}"
+    text = F.when(F.schema_of_variant(F.try_variant_get(v, path, "variant")).rlike("^(BIGINT|DECIMAL|DOUBLE|FLOAT)"),
+                  F.try_variant_get(v, path, "string"))
+    number = text.try_cast("double")
+    return F.when((number >= 0) & (number == F.rint(number)), text.try_cast("decimal(38,0)"))
+
+
 def geometry_columns(v: Column) -> dict[str, Column]:
     """Checked geometry of a GeoJSON Feature VARIANT.
 

@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 from geotime.operators import features as feat
 from geotime.operators import geometry as geom
 from geotime.operators import markets
-from geotime.operators import areas, guides, lines, outlines, regions, routes, search
+from geotime.operators import areas, catchments, guides, lines, outlines, regions, routes, search
 from geotime.functions.geohash import geohash
+from geotime.functions.geojson import count_property, with_geometry
 from geotime.functions.spherical import st_distance_km
 from geotime.operators import proximity as prox
 from geotime.plans import export, ingest, routing
@@ -158,6 +159,16 @@ def execution_cost_report(spark: SparkSession, root: str) -> DataFrame:
     return markets.execution_cost(read_table(spark, root, "trades"), read_table(spark, root, "quotes"))
 
 
+def late_quote_impact(spark: SparkSession, root: str) -> DataFrame:
+    """Trades whose quote in force was changed by quotes that arrived late, per ticker and day."""
+    return markets.late_quote_impact(read_table(spark, root, "trades"), read_table(spark, root, "quotes"))
+
+
+def price_bars(spark: SparkSession, root: str, bar_minutes: int = 5) -> DataFrame:
+    """Price bars per ticker, with the volume-weighted price and the quote in force at the end."""
+    return markets.price_bars(read_table(spark, root, "trades"), read_table(spark, root, "quotes"), bar_minutes)
+
+
 def daily_sales_usd(spark: SparkSession, root: str) -> DataFrame:
     """Revenue per day in yen and dollars, each sale counted once."""
     return markets.daily_sales(read_table(spark, root, "payments"), read_table(spark, root, "fx_rates"))
@@ -364,6 +375,13 @@ def railway_station_sequence(spark: SparkSession, root: str, max_distance_m: flo
     return lines.station_sequence(_station_links(spark, root), max_distance_m)
 
 
+def station_catchments(spark: SparkSession, root: str) -> DataFrame:
+    """The places nearest to each station, with their population and distance."""
+    typed = feat.typed_features(_lines(spark, root)).where("layer in ('places', 'points')")
+    features = with_geometry(typed.withColumn("population", count_property(F.col("v"), "population")), "v")
+    return catchments.station_catchments(feat.station_locations(features, drop_null=True), feat.located_places(features))
+
+
 # Regions and served areas ------------------------------------------------------------
 
 

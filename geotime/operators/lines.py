@@ -101,8 +101,8 @@ def _in_cubes(arcs: DataFrame) -> DataFrame:
     return marked.withColumns(_named("c", cube)).drop("_pieces", "_piece", "_mx", "_my", "_mz", "_long")
 
 
-def _near_cubes(points: DataFrame, leaves: DataFrame) -> DataFrame:
-    """``points`` (point_id, px, py, pz) with each smallest cube that may hold its nearest arc."""
+def near_cubes(points: DataFrame, leaves: DataFrame) -> DataFrame:
+    """``points`` (point_id, px, py, pz) with each of the smallest cubes ``leaves`` (cx, cy, cz) that may hold its nearest arc or point."""
     axes = ("cx", "cy", "cz")
     near = points.withColumn("_top", F.explode(F.array(*[F.struct(*[F.lit((i >> k & 1) - 1).alias(f"_{c}") for k, c in enumerate(axes)]) for i in range(8)])))
     near = near.select(*points.columns, "_top.*")
@@ -131,7 +131,7 @@ def nearest_lines(points: DataFrame, lines: DataFrame) -> DataFrame:
     arcs = _in_cubes(line_arcs(lines)).checkpoint()
     places = points.where("longitude is not null and latitude is not null").select("longitude", "latitude").distinct().select(
         F.struct("longitude", "latitude").alias("point_id"), *[c.alias(n) for n, c in _named("p", unit_vector("longitude", "latitude")).items()]).checkpoint()
-    near = _near_cubes(places, arcs.select("cx", "cy", "cz").distinct())
+    near = near_cubes(places, arcs.select("cx", "cy", "cz").distinct())
     scored = with_arc_distance(near.join(arcs, ["cx", "cy", "cz"]))
     best = scored.groupBy("point_id").agg(F.min(F.struct(
         F.round("distance_m", 3).alias("distance_m"), F.col("line_id").alias("nearest_line_id"), F.round("distance_m", 6).alias("exact"),
