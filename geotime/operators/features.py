@@ -24,8 +24,12 @@ CITY_TYPES = ("city", "town")
 
 def typed_features(lines: DataFrame, layers: Iterable[str] = MAP_LAYERS, segment: int = LAYER_SEGMENT) -> DataFrame:
     """Staged lines that hold one JSON object, with id, name and type; the geometry stays unread in ``v``."""
-    raw = label_raw_lines(lines, only=layers, segment=segment, keep_variant=True).filter("is_object")
-    return raw.select(
+    return typed_objects(label_raw_lines(lines, only=layers, segment=segment, keep_variant=True))
+
+
+def typed_objects(labelled: DataFrame) -> DataFrame:
+    """Id, name and type of the labelled lines that hold one JSON object."""
+    return labelled.filter("is_object").select(
         "line_id", "layer", "file_path", "line_number", "v",
         id_property(F.col("v")).alias("osm_id"),
         string_property(F.col("v"), "name").alias("name"),

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType, TimestampType
@@ -24,7 +25,9 @@ def create_if_absent(spark: SparkSession, path: str, schema: StructType) -> None
     """Create an empty typed Parquet table at ``path`` unless one exists."""
     try:
         spark.read.parquet(path).limit(0).collect()
-    except Exception:  # no table yet at this path
+    except AnalysisException as error:
+        if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
         spark.createDataFrame([], schema).write.mode("append").parquet(path)
 
 

@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
 
-from geotime.operators.features import CURATED_COLUMNS, curate_features
+from geotime.functions.geojson import with_geometry
+from geotime.operators.features import CURATED_COLUMNS, typed_objects
 from geotime.plans.versioned import write_version
 from geotime.sources.staged import MAP_LAYERS, label_raw_lines
 from geotime.streaming.common import file_stream, run_batches
@@ -27,11 +28,14 @@ STAGED_LINE_SCHEMA = StructType([
 
 def _handler(target: str, layers):
     def handle(batch: DataFrame, batch_id: int) -> None:
-        curated = curate_features(batch, layers).select(*CURATED_COLUMNS)
-        write_version(curated, os.path.join(target, "features"), batch_id, partition_by=["layer"])
-        bad = label_raw_lines(batch, only=layers).filter(~F.col("is_object")).join(
-            batch.select("line_id", "value"), "line_id")
-        write_version(bad, os.path.join(target, "quarantine"), batch_id)
+        # Both tables read the parsed lines.
+        lines = label_raw_lines(batch, only=layers, keep_variant=True).persist()
+        try:
+            curated = with_geometry(typed_objects(lines), "v").select(*CURATED_COLUMNS)
+            write_version(curated, os.path.join(target, "features"), batch_id, partition_by=["layer"])
+            write_version(lines.filter(~F.col("is_object")).drop("v"), os.path.join(target, "quarantine"), batch_id)
+        finally:
+            lines.unpersist()
     return handle
 
 
