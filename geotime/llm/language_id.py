@@ -31,8 +31,8 @@ TRAIN_CHARS = 2_000
 EPOCHS = 12
 UNKNOWN = "und"
 
-#: Probability that the best language needs for a document to stay. Of 51,000 documents in four
-#: known languages none scored less, and 88 less than a half.
+#: Mean probability that the windows' best languages need for a document to stay. Of 51,000 documents in
+#: four known languages none had less.
 SCORE_FLOOR = 0.35
 
 #: Windows convolved at a time; their responses (1 MB a filter width) stay in the processor's cache.
@@ -99,14 +99,16 @@ class ByteConvNet:
                     p -= 0.1 * g / np.sqrt(s)
         return self
 
-    def score(self, texts: list[str]) -> np.ndarray:
-        """Mean probabilities over all windows of each text."""
-        total, count = np.zeros((len(texts), len(self.languages))), np.zeros(len(texts))
+    def score(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Mean probabilities over all windows of each text, and the mean of the windows' greatest ones."""
+        total, best, count = np.zeros((len(texts), len(self.languages))), np.zeros(len(texts)), np.zeros(len(texts))
         for owner, windows in _window_batches(texts):
             p = self.probabilities(self.pool(windows)[0])
             np.add.at(total, owner, p)
+            np.add.at(best, owner, p.max(1))
             np.add.at(count, owner, 1)
-        return total / np.maximum(count, 1)[:, None]
+        count = np.maximum(count, 1)
+        return total / count[:, None], best / count
 
 
 def _windows(text: str) -> np.ndarray:
@@ -164,19 +166,23 @@ def has_letter(text: str = "text"):
 
 
 def predict(docs: DataFrame, net: ByteConvNet) -> DataFrame:
-    """Each row of ``docs`` as ``_row``, with ``lang_pred`` and its probability ``score``, from whole texts alone."""
-    @F.pandas_udf("lang_pred string, score double")
+    """Each row of ``docs`` as ``_row``, with ``lang_pred`` and its probability ``score``, from whole texts alone.
+
+    ``certainty`` is the mean probability of each window's own language: high
+    for a text that mixes known languages, of which none has a high ``score``.
+    """
+    @F.pandas_udf("lang_pred string, score double, certainty double")
     def classify(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         names = np.array(net.languages, dtype=object)
         for texts in batches:
-            p = net.score([t or "" for t in texts])
-            yield pd.DataFrame({"lang_pred": names[p.argmax(1)], "score": p.max(1).clip(0, 1)})
+            p, certainty = net.score([t or "" for t in texts])
+            yield pd.DataFrame({"lang_pred": names[p.argmax(1)], "score": p.max(1).clip(0, 1), "certainty": certainty.clip(0, 1)})
 
     if net.languages == [UNKNOWN]:
-        return docs.select(F.struct("*").alias("_row"), F.lit(UNKNOWN).alias("lang_pred"), F.lit(0.0).alias("score"))
+        return docs.select(F.struct("*").alias("_row"), F.lit(UNKNOWN).alias("lang_pred"), F.lit(0.0).alias("score"), F.lit(0.0).alias("certainty"))
     guess = docs.select(F.struct("*").alias("_row"), has_letter().alias("_lettered"), classify("text").alias("_guess"))
     return guess.select("_row", F.when(F.col("_lettered"), F.col("_guess.lang_pred")).otherwise(UNKNOWN).alias("lang_pred"),
-                        F.when(F.col("_lettered"), F.col("_guess.score")).otherwise(0.0).alias("score"))
+                        *[F.when(F.col("_lettered"), F.col(f"_guess.{c}")).otherwise(0.0).alias(c) for c in ("score", "certainty")])
 
 
 def held_out(parts: int, remainder: int):
@@ -196,13 +202,13 @@ def identify_languages(docs: DataFrame) -> DataFrame:
 
 
 def drop_unidentified(docs: DataFrame, floor: float = SCORE_FLOOR) -> DataFrame:
-    """``docs`` whose text is in one of the labelled languages; all columns kept.
+    """``docs`` whose text is in one or more of the labelled languages; all columns kept.
 
-    A text without a letter goes, and one for which the network gives no language at least
-    ``floor``. If no document has a label, there is no language to compare with, and all texts with a
+    A text without a letter goes, and one whose windows give their own best language less than
+    ``floor`` on average. If no document has a label, there is no language to compare with, and all texts with a
     letter stay.
     """
     lettered, net = docs.where(has_letter()), train(docs.where(~held_out(5, 0)))
     if net.languages == [UNKNOWN]:
         return lettered
-    return predict(lettered, net).where(F.col("score") >= floor).select("_row.*")
+    return predict(lettered, net).where(F.col("certainty") >= floor).select("_row.*")

@@ -188,6 +188,17 @@ def test_texts_in_no_known_language_go(spark, data_dir):
     assert 0.8 * docs.count() < kept < docs.count()
 
 
+def test_texts_that_mix_known_languages_stay(spark, data_dir):
+    docs = spark.read.parquet(f"{data_dir}/sf0.01/documents.parquet")
+    languages = [r["lang"] for r in docs.where("lang is not null").select("lang").distinct().collect()]
+    parts = [docs.where((F.col("lang") == lang) & (F.length("text") > 1500)).orderBy("doc_id").first()["text"][:1500] for lang in languages]
+    mixed = docs.limit(1).withColumns({"doc_id": F.lit(-1).cast("long"), "text": F.lit(" ".join(parts))})
+    net = language_id.train(docs)
+    found = language_id.predict(mixed, net).first()
+    assert found["score"] < 0.5 < found["certainty"]
+    assert language_id.drop_unidentified(docs.unionByName(mixed)).where("doc_id = -1").count() == 1
+
+
 def test_quality_of_unseen_documents(spark, data_dir):
     docs, labels = (spark.read.parquet(f"{data_dir}/sf0.01/{t}.parquet") for t in ("documents", "labels"))
     scores = quality_rules.quality_scores(docs, labels)
