@@ -84,7 +84,10 @@ def score_quality(spark: SparkSession, root: str) -> DataFrame:
     return quality_rules.quality_scores(read_table(spark, root, "documents"), read_table(spark, root, "labels"))
 
 
-def deal_over_shards(spark: SparkSession, root: str, shards: int = 40) -> DataFrame:
-    """The shard of every document and its number there; the shards' row counts differ by one at most."""
+def deal_over_shards(spark: SparkSession, root: str, shards: int = 40, overhead: int = 16) -> DataFrame:
+    """The shard of every document and its number there; the shards' row counts differ by one at most.
+
+    A document's size is the UTF-8 bytes of its text and the ``overhead`` bytes of its record.
+    """
     dealt = shard_ring.assign_shards(read_table(spark, root, "documents"), shards)
-    return dealt.select("doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+    return dealt.select("doc_id", (F.col("size") + overhead).alias("size"), "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))

@@ -9,6 +9,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
+from geotime.llm import jobs
 from geotime.llm.periodic_runs import collapse, collapse_runs, word_runs
 from geotime.llm.shard_ring import assign_shards
 from geotime.llm.whitening import Spectrum, fit, usable, whitened
@@ -84,6 +85,15 @@ def test_shards_are_even_and_keep_their_rows(spark):
     assert assign_shards(docs.limit(0), 7).count() == 0 and len(assign_shards(docs.limit(3), 7).collect()) == 3
 
 
+def test_dealt_sizes_count_the_record(spark, tmp_path):
+    texts = {1: "plain", 2: "é\U0001f600", 3: "", 4: None}
+    spark.createDataFrame([(i, t, "x", 1, "y") for i, t in texts.items()], DOCS).write.parquet(str(tmp_path / "documents.parquet"))
+    got = jobs.deal_over_shards(spark, str(tmp_path))
+    assert dict(got.dtypes)["size"] == "bigint"
+    assert {r.doc_id: (r.size, r.text_crc32) for r in got.collect()} == {
+        i: (len(b := (t or "").encode()) + 16, zlib.crc32(b)) for i, t in texts.items()}
+
+
 @pytest.mark.filterwarnings("error")
 def test_rank_one_updates_equal_the_scatter_matrix():
     rng = np.random.default_rng(0)
