@@ -5,7 +5,8 @@ in the term acting as wildcards and backslash as an ordinary character. To
 avoid testing every term against every name, names are indexed by their
 distinct lower-case n-grams (n = 1, 2, 3, plus one catch-all key). Each term
 is keyed by an n-gram of its longest wildcard-free fragment: any name that
-matches must contain that fragment, hence that n-gram. The equi-join on the
+matches must contain that fragment, hence that n-gram. Of the fragment's n-grams,
+the one that the fewest names hold is taken. The equi-join on the
 key yields the candidates, and the exact pattern filters them. Terms are
 answered once per distinct lower-case text and joined back to the requests.
 The ten best matches of a term are found in two stages, so an empty term,
@@ -26,7 +27,7 @@ MAX_GRAM = 3
 SALTS = 16
 
 
-def _gram_at(lname, n: int):
+def _gram_at(lname, n):
     """One-argument lambda for ``transform``: the n-gram starting at position i."""
     return lambda i: F.struct(F.lit(n).alias("n"), F.substring(lname, i, n).alias("gram"))
 
@@ -41,12 +42,26 @@ def _name_grams(lname):
     return F.array_distinct(F.flatten(F.array(*grams)))
 
 
-def _term_key(lterm, literal: bool):
-    """The index key of a lower-case term: an n-gram of its longest literal fragment."""
+def _term_grams(lterm, literal: bool):
+    """The possible index keys of a lower-case term: the distinct n-grams of its longest literal fragment."""
     frags = F.array(lterm) if literal else F.split(lterm, "[%_]")
     longest = F.aggregate(frags, F.lit(""), lambda acc, f: F.when(F.length(f) > F.length(acc), f).otherwise(acc))
     n = F.least(F.length(longest), F.lit(MAX_GRAM))
-    return F.struct(n.alias("n"), F.substring(longest, 1, n).alias("gram"))
+    return F.array_distinct(F.transform(F.sequence(F.lit(1), F.length(longest) - n + 1), _gram_at(longest, n)))
+
+
+def _rarest_keys(terms: DataFrame, index: DataFrame, literal: bool) -> DataFrame:
+    """``lterm, _key``: each term's n-gram that the fewest names hold.
+
+    A term is left out if one of its n-grams is in no name, as nothing can match it.
+    The joins of terms are merge joins: a few bytes of requests become many rows here,
+    too many to be gathered and broadcast.
+    """
+    names = index.groupBy("_key").agg(F.count(F.lit(1)).alias("_names"))
+    grams = terms.withColumn("_key", F.explode(_term_grams(F.col("lterm"), literal)))
+    rarity = F.struct(F.coalesce(F.col("_names"), F.lit(0)).alias("names"), F.col("_key").alias("key"))
+    rarest = grams.hint("merge").join(names, "_key", "left").groupBy("lterm").agg(F.min(rarity).alias("_rarest"))
+    return rarest.where("_rarest.names > 0").select("lterm", F.col("_rarest.key").alias("_key"))
 
 
 def _like_pattern(lterm, prefix: bool):
@@ -65,12 +80,12 @@ def search_by_name(requests: DataFrame, places: DataFrame, limit: int = 10, lite
     term match only themselves.
     """
     req = requests.filter(F.col("term").isNotNull()).withColumn("lterm", F.lower("term"))
-    terms = req.select("lterm").distinct().withColumn("_key", _term_key(F.col("lterm"), literal)).withColumn(
-        "_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
     named = places.filter(F.col("name").isNotNull()).withColumn("lname", F.lower("name"))
-    index = named.select("line_id", F.pmod(F.xxhash64("line_id"), F.lit(SALTS)).cast("int").alias("_salt"), F.explode(_name_grams(F.col("lname"))).alias("_key"))
+    index = named.select("line_id", F.explode(_name_grams(F.col("lname"))).alias("_key"))
+    terms = _rarest_keys(req.select("lterm").distinct(), index, literal).withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
 
-    cand = terms.join(index, ["_key", "_salt"], "inner").drop("_key", "_salt")
+    dealt = index.withColumn("_salt", F.pmod(F.xxhash64("line_id"), F.lit(SALTS)).cast("int"))
+    cand = terms.hint("merge").join(dealt, ["_key", "_salt"], "inner").drop("_key", "_salt")
     cand = cand.join(named, "line_id", "inner")
     has_wild = F.lit(False) if literal else F.col("lterm").rlike("[%_]")
     contains = F.when(has_wild, F.like(F.col("lname"), _like_pattern(F.col("lterm"), prefix=False))).otherwise(

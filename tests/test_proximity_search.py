@@ -132,3 +132,21 @@ def test_search_matches_plain_rule(spark):
         want = [(k + 1, h[1], h[0]) for k, h in enumerate(hits[:10])]
         assert got.get(i, []) == want, t
     assert [x[1] for x in got[0][:3]] == ["ROMA", "Roma", "Romano"]
+
+
+PLACE = "line_id long, osm_id string, name string, type string, longitude double, latitude double"
+
+
+def _grams_of_terms_are_merged(spark, folder, literal: bool) -> None:
+    places = spark.createDataFrame([(i, str(i), f"Borgo {n}", "city", 1.0, 2.0) for i, n in enumerate(["Alto", "Basso", "Alto"])], PLACE)
+    # Read from a file, as Spark takes a table with a small file for a small one.
+    spark.createDataFrame([(1, "borgo a"), (2, "go basso"), (3, "borgo x")], "request_id long, term string").write.parquet(str(folder / "requests"))
+    requests = spark.read.parquet(str(folder / "requests"))
+    found = search_by_name(requests, places, literal=literal)
+    assert sorted((r.request_id, r.rank, r.line_id) for r in found.collect()) == [(1, 1, 0), (1, 2, 2), (2, 1, 1)]
+    plan = found._jdf.queryExecution().sparkPlan().toString()
+    assert "SortMergeJoin [_key" in plan and "BroadcastHashJoin [_key" not in plan
+
+
+def test_search_terms_are_not_broadcast(spark, tmp_path):
+    _grams_of_terms_are_merged(spark, tmp_path, literal=False)
