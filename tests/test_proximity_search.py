@@ -150,3 +150,7 @@ def _grams_of_terms_are_merged(spark, folder, literal: bool) -> None:
 
 def test_search_terms_are_not_broadcast(spark, tmp_path):
     _grams_of_terms_are_merged(spark, tmp_path, literal=False)
+
+
+def test_literal_search_terms_are_not_broadcast(spark, tmp_path):
+    _grams_of_terms_are_merged(spark, tmp_path, literal=True)
