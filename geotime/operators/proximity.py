@@ -22,9 +22,12 @@ from geotime.session import shared_dir
 MIN_CUBE_M = 1.0
 HALF_GLOBE_M = math.pi * ST_RADIUS_M
 
-#: Side in degrees of the squares that far probes search.
+#: Side in degrees of the squares that far probes search first.
 FAR_SQUARE = 2.0
 
+#: Sides of the squares within them that are searched next. Each side divides the one before.
+FINER_SQUARES = (0.25, 0.03125)
+
 
 def _offsets():
     """The 27 cube offsets (-1..1 on each axis) as an array column."""
@@ -108,40 +111,69 @@ def first_search_radius(targets: DataFrame, k: int, per_disc: int = 4) -> float:
     return min(max(math.sqrt(per_disc * k * total["area"] / (math.pi * total["n"])), 1000.0), HALF_GLOBE_M)
 
 
+def _square_middle(square: Column, side: float) -> tuple[Column, Column]:
+    """Longitude and latitude of the middle of a square numbered by :func:`_square`."""
+    return (F.floor(square / 100_000) + 0.5) * side - 180, (square % 100_000 + 0.5) * side - 90
+
+
+def _square_slack(side: float) -> float:
+    """How much farther than a bound the middle of a needed square can lie.
+
+    No target is farther from the middle of its square than one side; two metres cover rounded distances.
+    """
+    return 2 * math.radians(side) * ST_RADIUS_M + 2
+
+
+def _narrowed(near: DataFrame, targets: DataFrame, k: int, side: float, finer: float) -> DataFrame:
+    """``near``, probes with the squares they search, for the squares of side ``finer`` within those.
+
+    Only those remain that can hold one of the ``k`` nearest targets of the probe.
+    """
+    counted = targets.groupBy(_square(side).alias("_square"), _square(finer).alias("_finer")).agg(F.count(F.lit(1)).alias("_n"))
+    lon, lat = _square_middle(F.col("_finer"), finer)
+    # Every probe has many squares: a merge join, as these are too many rows to broadcast.
+    pairs = near.hint("merge").join(counted, "_square").withColumn("_far", st_distance_m(lon1=F.col("p_lon"), lat1=F.col("p_lat"), lon2=lon, lat2=lat))
+    found = pairs.withColumn("_found", F.sum("_n").over(Window.partitionBy("_probe").orderBy("_far", "_finer")))
+    bound = F.min(F.when(F.col("_found") >= k, F.col("_far"))).over(Window.partitionBy("_probe"))
+    kept = found.withColumn("_bound", bound).where(F.col("_bound").isNull() | (F.col("_far") <= F.col("_bound") + _square_slack(finer)))
+    return kept.withColumn("_square", F.col("_finer")).drop("_finer", "_n", "_far", "_found", "_bound")
+
+
 def _candidates_by_square(probes: DataFrame, targets: DataFrame, k: int) -> DataFrame:
     """Pairs that hold the ``k`` nearest targets of each probe, however far away they are.
 
     Targets are counted per square of ``FAR_SQUARE`` degrees: 16,471 squares at
     most, whatever the number of targets. The nearest squares with ``k`` targets
     bound a probe's distance to its k-th target, and only the squares within that
-    bound are joined.
+    bound are searched. Smaller squares within them narrow the bound before any
+    target is joined, so that a remote probe does not meet all targets of a region.
     """
     squares = targets.groupBy(_square(FAR_SQUARE).alias("square")).agg(F.count(F.lit(1)).alias("n"))
-    middle = [(part + 0.5) * FAR_SQUARE - shift for part, shift in (
-        (F.floor(F.col("square") / 100_000), 180), (F.col("square") % 100_000, 90))]
-    counted = squares.agg(F.collect_list(F.struct("square", "n", middle[0].alias("lon"), middle[1].alias("lat"))))
+    lon, lat = _square_middle(F.col("square"), FAR_SQUARE)
+    counted = squares.agg(F.collect_list(F.struct("square", "n", lon.alias("lon"), lat.alias("lat"))))
     by_distance = F.array_sort(F.transform("_counted", lambda c: F.struct(
         st_distance_m(lon1=F.col("p_lon"), lat1=F.col("p_lat"), lon2=c["lon"], lat2=c["lat"]).alias("far"),
         c["square"].alias("square"), c["n"].alias("n"))))
     ranked = probes.withColumn("_counted", counted.scalar()).withColumn("_squares", by_distance).drop("_counted")
     enough = F.aggregate("_squares", F.struct(F.lit(0).cast("long").alias("n"), F.lit(0.0).alias("far")), lambda found, c: F.when(
         found["n"] >= k, found).otherwise(F.struct((found["n"] + c["n"]).alias("n"), c["far"].alias("far"))))
-    # No target is farther from the middle of its square than one side; two metres cover rounded distances.
-    slack = 2 * math.radians(FAR_SQUARE) * ST_RADIUS_M + 2
-    near = (ranked.withColumn("_bound", enough["far"] + slack)
+    near = (ranked.withColumn("_bound", enough["far"] + _square_slack(FAR_SQUARE))
             .withColumn("_near", F.explode(F.filter("_squares", lambda c: c["far"] <= F.col("_bound"))))
             .withColumn("_square", F.col("_near.square")).drop("_squares", "_bound", "_near"))
-    return near.join(targets.withColumn("_square", _square(FAR_SQUARE)), "_square").drop("_square")
+    side = FAR_SQUARE
+    for finer in FINER_SQUARES:
+        near, side = _narrowed(near, targets, k, side, finer), finer
+    return near.hint("merge").join(targets.withColumn("_square", _square(side)), "_square").drop("_square", "_probe")
 
 
 def nearest_join(probes: DataFrame, targets: DataFrame, k: int = 5, *, probe_key: str = "request_id") -> DataFrame:
     """The ``k`` nearest targets of every probe, with both distance measures.
 
-    First, probes are joined to the targets within a radius that holds about four
-    times ``k`` of them at their mean density. A probe is finished if its k-th
-    candidate is more than 1 m inside the radius (the metre covers the rounded
-    sort key). The others take their candidates from the nearest coarse squares
-    that hold enough targets. No step compares a probe with all targets.
+    First, probes are joined to the targets within a radius, which doubles twice, up to
+    one that holds about four times ``k`` of them at their mean density. A probe is
+    finished if its k-th candidate is more than 1 m inside the radius (the metre covers
+    the rounded sort key), so those in crowded places meet few targets. The others take
+    their candidates from the nearest squares that hold enough targets. No step compares a probe with all targets.
 
     ``probes`` have ``probe_key, p_lon, p_lat``; ``targets`` have ``line_id,
     osm_id, name, longitude, latitude``. Ties follow :func:`nearest_to_point`.
@@ -150,16 +182,20 @@ def nearest_join(probes: DataFrame, targets: DataFrame, k: int = 5, *, probe_key
     order = [F.col("st_distance_km").asc(), F.col("osm_id").asc_nulls_last(), F.col("line_id").asc()]
     # Both steps read both sides: compute them once.
     targets = targets.filter(F.col("longitude").isNotNull() & F.col("latitude").isNotNull()).checkpoint()
-    probes = probes.filter(F.col("p_lon").isNotNull() & F.col("p_lat").isNotNull()).checkpoint()
+    probes = probes.filter(F.col("p_lon").isNotNull() & F.col("p_lat").isNotNull()).withColumn("_probe", F.monotonically_increasing_id()).checkpoint()
 
     def ranked(pairs: DataFrame) -> DataFrame:
         scored = pairs.withColumns(distance_columns(lon1="p_lon", lat1="p_lat", lon2="longitude", lat2="latitude"))
         return top_k_per_group(scored, [probe_key], order, k, split_on="line_id")
 
-    radius = first_search_radius(targets, k)
-    close = ranked(within_distance_pairs(probes, targets, radius, left_lon="p_lon", left_lat="p_lat")).checkpoint()
-    done = (close.groupBy(probe_key).agg(F.count(F.lit(1)).alias("_n"), F.max("distance_m").alias("_far"))
-            .filter((F.col("_n") >= k) & (F.col("_far") <= radius - 1.0)).select(probe_key))
-    far = ranked(_candidates_by_square(probes.join(done, probe_key, "left_anti"), targets, k))
-    out = close.drop("distance_m").join(done, probe_key, "left_semi").unionByName(far)
+    widest, left, out = first_search_radius(targets, k), probes, None
+    for radius in (widest / 4, widest / 2, widest):
+        # A merge join, as the targets' copies in neighbouring cubes are too many rows to broadcast.
+        close = ranked(within_distance_pairs(left.drop("_probe"), targets.hint("merge"), radius, left_lon="p_lon", left_lat="p_lat")).checkpoint()
+        done = (close.groupBy(probe_key).agg(F.count(F.lit(1)).alias("_n"), F.max("distance_m").alias("_far"))
+                .filter((F.col("_n") >= k) & (F.col("_far") <= radius - 1.0)).select(probe_key))
+        found = close.drop("distance_m").join(done, probe_key, "left_semi")
+        out = out.unionByName(found) if out else found
+        left = left.join(done, probe_key, "left_anti").checkpoint()
+    out = out.unionByName(ranked(_candidates_by_square(left, targets, k)))
     return out.withColumn("rank", F.col("rank").cast("int"))

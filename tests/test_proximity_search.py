@@ -9,7 +9,7 @@ import pytest
 
 from geotime import jobs
 from geotime.operators import features as feat
-from geotime.operators.proximity import nearest_join, within_distance_pairs
+from geotime.operators.proximity import _candidates_by_square, nearest_join, within_distance_pairs
 from geotime.operators.search import search_by_name
 from geotime.session import read_table
 
@@ -154,3 +154,20 @@ def test_search_terms_are_not_broadcast(spark, tmp_path):
 
 def test_literal_search_terms_are_not_broadcast(spark, tmp_path):
     _grams_of_terms_are_merged(spark, tmp_path, literal=True)
+
+
+def test_remote_probes_meet_few_targets(spark):
+    spots = [(10 + i / 20, 44 + j / 20) for i in range(40) for j in range(40)]
+    targets = spark.createDataFrame([(n, *spot) for n, spot in enumerate(spots)], "line_id long, longitude double, latitude double")
+    probes = spark.createDataFrame([(1, 0, 0.0, 45.0), (2, 1, 30.0, 40.0)], "request_id long, _probe long, p_lon double, p_lat double")
+    met = {1: set(), 2: set()}
+    for r in _candidates_by_square(probes, targets, 5).collect():
+        met[r.request_id].add(r.line_id)
+
+    def cosine(lon: float, lat: float, spot: tuple) -> float:
+        a, b = math.radians(lat), math.radians(spot[1])
+        return math.sin(a) * math.sin(b) + math.cos(a) * math.cos(b) * math.cos(math.radians(lon - spot[0]))
+
+    for request, lon, lat in ((1, 0.0, 45.0), (2, 30.0, 40.0)):
+        nearest = sorted(range(len(spots)), key=lambda n: -cosine(lon, lat, spots[n]))[:5]
+        assert met[request] >= set(nearest) and len(met[request]) < 200
