@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from geotime.operators.ranking import top_k_per_group
+from geotime.session import written
 
 MAX_GRAM = 3
 
@@ -29,12 +30,12 @@ SALTS = 16
 
 def _gram_at(lname, n):
     """One-argument lambda for ``transform``: the n-gram starting at position i."""
-    return lambda i: F.struct(F.lit(n).alias("n"), F.substring(lname, i, n).alias("gram"))
+    return lambda i: F.substring(lname, i, n)
 
 
 def _name_grams(lname):
-    """``array<struct<n, gram>>`` of the distinct 1-, 2- and 3-grams, plus ``(0, '')``."""
-    grams = [F.array(F.struct(F.lit(0).alias("n"), F.lit("").alias("gram")))]
+    """The distinct 1-, 2- and 3-grams, plus the empty text."""
+    grams = [F.array(F.lit(""))]
     for n in range(1, MAX_GRAM + 1):
         starts = F.when(F.length(lname) >= n, F.sequence(F.lit(1), F.length(lname) - n + 1)).otherwise(
             F.array().cast("array<int>"))
@@ -77,16 +78,17 @@ def search_by_name(requests: DataFrame, places: DataFrame, limit: int = 10, lite
     ``line_id, osm_id, name, type, longitude, latitude`` (NULL names skipped).
     Per request, ordered by ``match_priority``, then ``name`` in binary order,
     then ``line_id``; ``rank`` is 1..limit. With ``literal``, ``%`` and ``_`` in a
-    term match only themselves.
+    term match only themselves. Places are written once, as they are read three times.
     """
     req = requests.filter(F.col("term").isNotNull()).withColumn("lterm", F.lower("term"))
-    named = places.filter(F.col("name").isNotNull()).withColumn("lname", F.lower("name"))
+    named = written(places.filter(F.col("name").isNotNull()), "named-places").withColumn("lname", F.lower("name"))
     index = named.select("line_id", F.explode(_name_grams(F.col("lname"))).alias("_key"))
     terms = _rarest_keys(req.select("lterm").distinct(), index, literal).withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
 
     dealt = index.withColumn("_salt", F.pmod(F.xxhash64("line_id"), F.lit(SALTS)).cast("int"))
     cand = terms.hint("merge").join(dealt, ["_key", "_salt"], "inner").drop("_key", "_salt")
-    cand = cand.join(named, "line_id", "inner")
+    # Files of repetitive places or requests are small, yet their rows may be too many for the driver to gather.
+    cand = cand.join(named.hint("merge"), "line_id", "inner")
     has_wild = F.lit(False) if literal else F.col("lterm").rlike("[%_]")
     contains = F.when(has_wild, F.like(F.col("lname"), _like_pattern(F.col("lterm"), prefix=False))).otherwise(
         F.instr(F.col("lname"), F.col("lterm")) > 0)
@@ -97,6 +99,6 @@ def search_by_name(requests: DataFrame, places: DataFrame, limit: int = 10, lite
         F.when(F.col("lname") == F.col("lterm"), 1).when(starts, 2).otherwise(3).cast("int"))
     order = [F.col("match_priority"), F.col("name"), F.col("line_id")]
     top = top_k_per_group(matched, ["lterm"], order, limit, split_on="line_id")
-    out = req.select("request_id", "lterm").join(top, "lterm", "inner")
+    out = req.select("request_id", "lterm").hint("merge").join(top, "lterm", "inner")
     return out.select("request_id", F.col("rank").cast("int"), "line_id", "osm_id", "name", "type",
                       "longitude", "latitude", "match_priority")

@@ -171,3 +171,12 @@ def test_remote_probes_meet_few_targets(spark):
     for request, lon, lat in ((1, 0.0, 45.0), (2, 30.0, 40.0)):
         nearest = sorted(range(len(spots)), key=lambda n: -cosine(lon, lat, spots[n]))[:5]
         assert met[request] >= set(nearest) and len(met[request]) < 200
+
+
+@pytest.mark.parametrize("literal", [False, True])
+def test_search_broadcasts_neither_places_nor_requests(spark, tmp_path, literal):
+    spark.createDataFrame([(i, str(i), n, "city", 1.0, 2.0) for i, n in enumerate(["Alto", "Basso", "Alto"])], PLACE).write.parquet(str(tmp_path / "places"))
+    spark.createDataFrame([(1, "alto"), (2, "s"), (3, "alto")], "request_id long, term string").write.parquet(str(tmp_path / "requests"))
+    found = search_by_name(spark.read.parquet(str(tmp_path / "requests")), spark.read.parquet(str(tmp_path / "places")), literal=literal)
+    assert sorted((r.request_id, r.rank, r.line_id) for r in found.collect()) == [(1, 1, 0), (1, 2, 2), (2, 1, 1), (3, 1, 0), (3, 2, 2)]
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
