@@ -78,17 +78,17 @@ def search_by_name(requests: DataFrame, places: DataFrame, limit: int = 10, lite
     ``line_id, osm_id, name, type, longitude, latitude`` (NULL names skipped).
     Per request, ordered by ``match_priority``, then ``name`` in binary order,
     then ``line_id``; ``rank`` is 1..limit. With ``literal``, ``%`` and ``_`` in a
-    term match only themselves. Places are written once, as they are read three times.
+    term match only themselves. Places are written once, as they are read twice.
     """
     req = requests.filter(F.col("term").isNotNull()).withColumn("lterm", F.lower("term"))
-    named = written(places.filter(F.col("name").isNotNull()), "named-places").withColumn("lname", F.lower("name"))
-    index = named.select("line_id", F.explode(_name_grams(F.col("lname"))).alias("_key"))
+    named = written(places.filter(F.col("name").isNotNull()), "named-places")
+    index = named.select("*", F.explode(_name_grams(F.lower("name"))).alias("_key"))
     terms = _rarest_keys(req.select("lterm").distinct(), index, literal).withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
 
     dealt = index.withColumn("_salt", F.pmod(F.xxhash64("line_id"), F.lit(SALTS)).cast("int"))
-    cand = terms.hint("merge").join(dealt, ["_key", "_salt"], "inner").drop("_key", "_salt")
-    # Files of repetitive places or requests are small, yet their rows may be too many for the driver to gather.
-    cand = cand.join(named.hint("merge"), "line_id", "inner")
+    # Each row of the index holds its whole place, so candidates are tested as they are joined and most are never shuffled.
+    # The terms stand on the right, as a merge join holds the right side's rows of one key in memory.
+    cand = dealt.hint("merge").join(terms, ["_key", "_salt"], "inner").drop("_key", "_salt").withColumn("lname", F.lower("name"))
     has_wild = F.lit(False) if literal else F.col("lterm").rlike("[%_]")
     contains = F.when(has_wild, F.like(F.col("lname"), _like_pattern(F.col("lterm"), prefix=False))).otherwise(
         F.instr(F.col("lname"), F.col("lterm")) > 0)
@@ -99,6 +99,7 @@ def search_by_name(requests: DataFrame, places: DataFrame, limit: int = 10, lite
         F.when(F.col("lname") == F.col("lterm"), 1).when(starts, 2).otherwise(3).cast("int"))
     order = [F.col("match_priority"), F.col("name"), F.col("line_id")]
     top = top_k_per_group(matched, ["lterm"], order, limit, split_on="line_id")
+    # A file of repetitive requests is small, yet its rows may be too many for the driver to gather.
     out = req.select("request_id", "lterm").hint("merge").join(top, "lterm", "inner")
     return out.select("request_id", F.col("rank").cast("int"), "line_id", "osm_id", "name", "type",
                       "longitude", "latitude", "match_priority")

@@ -180,3 +180,13 @@ def test_search_broadcasts_neither_places_nor_requests(spark, tmp_path, literal)
     found = search_by_name(spark.read.parquet(str(tmp_path / "requests")), spark.read.parquet(str(tmp_path / "places")), literal=literal)
     assert sorted((r.request_id, r.rank, r.line_id) for r in found.collect()) == [(1, 1, 0), (1, 2, 2), (2, 1, 1), (3, 1, 0), (3, 2, 2)]
     assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
+
+
+@pytest.mark.parametrize("literal", [False, True])
+def test_search_tests_candidates_without_joining_places_again(spark, literal):
+    places = spark.createDataFrame([(7, "a", "Alto", "city", 1.0, 2.0), (7, "b", "Altona", "town", 3.0, 4.0), (8, "c", "Rialto", "city", 5.0, 6.0)], PLACE)
+    requests = spark.createDataFrame([(1, "alto"), (2, "TON")], "request_id long, term string")
+    found = search_by_name(requests, places, literal=literal)
+    assert sorted((r.request_id, r.rank, r.osm_id, r.longitude) for r in found.collect()) == [
+        (1, 1, "a", 1.0), (1, 2, "b", 3.0), (1, 3, "c", 5.0), (2, 1, "b", 3.0)]
+    assert "Join [line_id" not in found._jdf.queryExecution().sparkPlan().toString()
